@@ -606,3 +606,58 @@ def select_model_run(spark: SparkSession, source: str) -> DataFrame:
     """Per model name: pinned version 1, the champion and the latest version."""
     from horizoncast.plans.models import select_model_runs
     return select_model_runs(read_table(spark, source, "model_runs"))
+
+
+# ------------------------------------------------------------------ models
+
+def _train(spark: SparkSession, source: str):
+    from horizoncast.plans import models
+    training = training_set(spark, source)
+    training_plan.check_training_rows(training)
+    return models.train_horizon_models(spark, training, warehouse(spark, source))
+
+
+def horizon_training(spark: SparkSession, source: str) -> DataFrame:
+    """Train, evaluate, save and register one storm classifier per horizon."""
+    return _train(spark, source).metrics
+
+
+def top_feature_importance(spark: SparkSession, source: str) -> DataFrame:
+    """The twenty highest-gain inputs of each registered horizon model.
+
+    Uses the champion models of this source's registry, training them first
+    when none is registered yet.
+    """
+    from horizoncast.plans import models
+    from horizoncast.session import path_exists
+    root = warehouse(spark, source)
+    if not path_exists(spark, models.registry_path(root)):
+        _train(spark, source)
+    champions = models.load_champions(spark, root)
+    gains = [(h, c, g) for h, m in champions.items()
+             for c, g in models.feature_importance(m, presets.MODEL_INPUTS)]
+    return models.top_importance(spark, gains)
+
+
+def daily_forecast(spark: SparkSession, source: str, run_date: str | None = None) -> DataFrame:
+    """Refresh the tables, export context, score five horizons and publish them.
+
+    ``run_date`` bounds the landed files used (never the clock); by default all
+    landed files count.
+    """
+    from horizoncast.plans import models
+    from horizoncast.session import path_exists
+    root = warehouse(spark, source)
+    index_daily = index_refresh(spark, source, run_date)
+    weather_daily = weather_refresh(spark, source, run_date)
+    wx = weather_plan.site_weather(weather_daily)
+    ctx = forecast_plan.recent_context(index_daily, wx)
+    forecast_plan.write_json_per_key(forecast_plan.context_documents(ctx), "site_id", "document",
+                                     f"{root}/exports/context")
+    serving = training_plan.serving_features(training_plan.index_weather_view(index_daily, weather_daily))
+    if not path_exists(spark, models.registry_path(root)):
+        _train(spark, source)
+    scored = models.score_horizons(serving.rows, models.load_champions(spark, root)).persist()
+    forecast_plan.publish_forecasts(spark, scored, root)
+    out = scored.select("site_id", "timestamp", "horizon_days", "probability", "band")
+    return out

@@ -17,11 +17,11 @@ def shared_dir(spark: SparkSession) -> str:
     and registered, so that ``checkpoint()`` and written tables have a home.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
         path = tempfile.mkdtemp(prefix="horizoncast-")
-        sc.setCheckpointDir(path)
-    elif sc.getCheckpointDir() is None:
+        spark.conf.set("spark.checkpoint.dir", path)
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
 
