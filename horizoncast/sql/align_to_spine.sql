@@ -9,7 +9,7 @@ best AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY site_id, date
                                  ORDER BY landed_at DESC, file_id DESC, kp1 DESC, kp2 DESC, kp3 DESC, kp4 DESC, kp5 DESC, kp6 DESC, kp7 DESC, kp8 DESC, ap1 DESC, ap2 DESC, ap3 DESC, ap4 DESC, ap5 DESC, ap6 DESC, ap7 DESC, ap8 DESC, ap DESC) AS rn
-    FROM dated WHERE date IS NOT NULL AND (NOT ((kp1 IS NULL OR isnan(CAST(kp1 AS DOUBLE))) OR (kp2 IS NULL OR isnan(CAST(kp2 AS DOUBLE))) OR (kp3 IS NULL OR isnan(CAST(kp3 AS DOUBLE))) OR (kp4 IS NULL OR isnan(CAST(kp4 AS DOUBLE))) OR (kp5 IS NULL OR isnan(CAST(kp5 AS DOUBLE))) OR (kp6 IS NULL OR isnan(CAST(kp6 AS DOUBLE))) OR (kp7 IS NULL OR isnan(CAST(kp7 AS DOUBLE))) OR (kp8 IS NULL OR isnan(CAST(kp8 AS DOUBLE))) OR (ap1 IS NULL OR isnan(CAST(ap1 AS DOUBLE))) OR (ap2 IS NULL OR isnan(CAST(ap2 AS DOUBLE))) OR (ap3 IS NULL OR isnan(CAST(ap3 AS DOUBLE))) OR (ap4 IS NULL OR isnan(CAST(ap4 AS DOUBLE))) OR (ap5 IS NULL OR isnan(CAST(ap5 AS DOUBLE))) OR (ap6 IS NULL OR isnan(CAST(ap6 AS DOUBLE))) OR (ap7 IS NULL OR isnan(CAST(ap7 AS DOUBLE))) OR (ap8 IS NULL OR isnan(CAST(ap8 AS DOUBLE))) OR (ap IS NULL OR isnan(CAST(ap AS DOUBLE)))))
+    FROM dated WHERE date IS NOT NULL AND (NOT ((kp1 IS NULL OR lower(CAST(kp1 AS VARCHAR)) IN ('nan', '-nan')) OR (kp2 IS NULL OR lower(CAST(kp2 AS VARCHAR)) IN ('nan', '-nan')) OR (kp3 IS NULL OR lower(CAST(kp3 AS VARCHAR)) IN ('nan', '-nan')) OR (kp4 IS NULL OR lower(CAST(kp4 AS VARCHAR)) IN ('nan', '-nan')) OR (kp5 IS NULL OR lower(CAST(kp5 AS VARCHAR)) IN ('nan', '-nan')) OR (kp6 IS NULL OR lower(CAST(kp6 AS VARCHAR)) IN ('nan', '-nan')) OR (kp7 IS NULL OR lower(CAST(kp7 AS VARCHAR)) IN ('nan', '-nan')) OR (kp8 IS NULL OR lower(CAST(kp8 AS VARCHAR)) IN ('nan', '-nan')) OR (ap1 IS NULL OR lower(CAST(ap1 AS VARCHAR)) IN ('nan', '-nan')) OR (ap2 IS NULL OR lower(CAST(ap2 AS VARCHAR)) IN ('nan', '-nan')) OR (ap3 IS NULL OR lower(CAST(ap3 AS VARCHAR)) IN ('nan', '-nan')) OR (ap4 IS NULL OR lower(CAST(ap4 AS VARCHAR)) IN ('nan', '-nan')) OR (ap5 IS NULL OR lower(CAST(ap5 AS VARCHAR)) IN ('nan', '-nan')) OR (ap6 IS NULL OR lower(CAST(ap6 AS VARCHAR)) IN ('nan', '-nan')) OR (ap7 IS NULL OR lower(CAST(ap7 AS VARCHAR)) IN ('nan', '-nan')) OR (ap8 IS NULL OR lower(CAST(ap8 AS VARCHAR)) IN ('nan', '-nan')) OR (ap IS NULL OR lower(CAST(ap AS VARCHAR)) IN ('nan', '-nan'))))
   ) WHERE rn = 1
 ),
 index_daily AS (

@@ -27,6 +27,10 @@ def duck(source: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 5)
     if isinstance(v, pd.Timestamp):
