@@ -556,7 +556,8 @@ def hindcast(spark: SparkSession, source: str) -> DataFrame:
 
 def confusion_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Per horizon confusion counts of stored forecasts."""
-    return metrics.confusion_matrix(metrics.evaluated(_hindcast(spark, source)), ["horizon_days"])
+    counts = metrics.score_counts(_hindcast(spark, source), ["horizon_days"])
+    return metrics.confusion_from_counts(counts, ["horizon_days"])
 
 
 def binary_metrics(spark: SparkSession, source: str) -> DataFrame:
@@ -572,7 +573,7 @@ def classification_report(spark: SparkSession, source: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, source: str) -> DataFrame:
     """Per horizon exact ROC area of stored forecasts."""
-    return metrics.roc_auc(metrics.evaluated(_hindcast(spark, source)), ["horizon_days"])
+    return metrics.roc_auc(_hindcast(spark, source), ["horizon_days"])
 
 
 def roc_auc_binned(spark: SparkSession, source: str) -> DataFrame:

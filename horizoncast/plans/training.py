@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from horizoncast import presets
@@ -114,15 +114,18 @@ def serving_features(view: DataFrame, *, keys: Sequence[str] = KEYS,
     the newest day itself is not used.  Features are computed inside the slice;
     a slice of fewer than 7 rows skips the series.
     """
-    as_of = view.groupBy(*keys).agg(F.max("date").alias("as_of"))
-    sliced = (view.join(as_of, list(keys))
-              .where((F.col("date") >= F.date_sub("as_of", lookback)) & (F.col("date") < F.col("as_of"))))
-    counts = sliced.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
-    full = counts.where(F.col("n_rows") >= lookback).select(*keys)
-    feats = geomagnetic_features(sliced.join(full, list(keys), "left_semi"), keys=keys)
+    w = Window.partitionBy(*keys)
+    dated = view.withColumn("as_of", F.max("date").over(w))
+    sliced = (dated.where((F.col("date") >= F.date_sub("as_of", lookback)) & (F.col("date") < F.col("as_of")))
+              .withColumn("n_rows", F.count(F.lit(1)).over(w)))
+    full = sliced.where(F.col("n_rows") >= lookback).drop("n_rows")
+    feats = geomagnetic_features(full, keys=keys)
     newest = feats.where(F.col("date") == F.date_sub("as_of", 1))
     rows = newest.select(*keys, "date", *model_inputs(newest))
-    skipped = (as_of.join(counts, list(keys), "left").join(full, list(keys), "left_anti")
+    as_of = view.groupBy(*keys).agg(F.max("date").alias("as_of"))
+    counts = sliced.groupBy(*keys).agg(F.max("n_rows").alias("n_rows"))
+    skipped = (as_of.join(counts, list(keys), "left")
+               .where(F.coalesce("n_rows", F.lit(0)) < lookback)
                .select(*keys, "as_of", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
                        F.lit("fewer than 7 rows in the look-back slice").alias("reason")))
     return ServingResult(rows, skipped)
