@@ -157,3 +157,34 @@ def test_utc_functions_ignore_session_zone(spark):
         assert r.ms == 1767223800000 and r.d == dt.date(2025, 12, 31)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def _line(day: dt.date, ap: int) -> str:
+    kp = " ".join(["1.000"] * 8)
+    aps = " ".join([str(ap)] * 8)
+    return f"{day.year} {day.month:02d} {day.day:02d} 1 1.5 1 1 {kp} {aps} {ap} 100 150.0 150.0 1"
+
+
+def test_latest_complete_days_takes_seven_then_filters(spark):
+    """Made-up nowcast file: 10 days, the last incomplete (-1), so days 4 to 9 remain."""
+    from horizoncast.plans.index import latest_complete_days
+    base = dt.date(2024, 1, 1)
+    texts = ["# made-up nowcast header"] + [_line(base + dt.timedelta(days=d), 5) for d in range(9)]
+    texts.append(_line(base + dt.timedelta(days=9), 5).replace(" 5 100 ", " -1 100 "))
+    landed = dt.datetime(2024, 1, 11)
+    lines = spark.createDataFrame([(1, i + 1, 9, landed, t) for i, t in enumerate(texts)],
+                                  "file_id bigint, line_no int, site_id bigint, landed_at timestamp, line string")
+    days, errors = latest_complete_days(lines)
+    got = sorted(r.date for r in days.collect())
+    assert got == [base + dt.timedelta(days=d) for d in range(3, 9)]
+    assert errors.count() == 0
+
+
+def test_solar_features_drop_warm_up_rows(spark):
+    from horizoncast.plans.solar import solar_features
+    base = dt.date(2024, 1, 1)
+    rows = [(3, base + dt.timedelta(days=d), 400.0 + d, -1.0 - d, 5.0, 1.0 + d) for d in range(10)]
+    daily = spark.createDataFrame(rows, "probe_id bigint, date date, vsw double, bz double, density double, "
+                                        "pressure double")
+    got = sorted(r.date for r in solar_features(daily).collect())
+    assert got == [base + dt.timedelta(days=d) for d in range(6, 10)]
