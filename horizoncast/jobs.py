@@ -363,7 +363,7 @@ def expand_interval_series(spark: SparkSession, source: str) -> DataFrame:
 # ------------------------------------------------------------------- joins
 
 def feature_view(spark: SparkSession, source: str) -> DataFrame:
-    """Daily index rows with the reference sky site's weather, every index day kept."""
+    """Daily index rows with the designated sky site's weather, every index day kept."""
     return training_plan.index_weather_view(_index_daily(spark, source), _weather_daily(spark, source))
 
 
@@ -658,7 +658,7 @@ def daily_forecast(spark: SparkSession, source: str, run_date: str | None = None
     serving = training_plan.serving_features(training_plan.index_weather_view(index_daily, weather_daily))
     if not path_exists(spark, models.registry_path(root)):
         _train(spark, source)
-    scored = models.score_horizons(serving.rows, models.load_champions(spark, root)).persist()
+    scored = models.score_horizons(serving.rows, models.load_champions(spark, root))
     forecast_plan.publish_forecasts(spark, scored, root)
     out = scored.select("site_id", "timestamp", "horizon_days", "probability", "band")
     return out

@@ -21,7 +21,7 @@ KEYS = ["site_id"]
 
 def index_weather_view(index_daily: DataFrame, weather_daily: DataFrame,
                        weather_site: int = presets.WEATHER_SITE_ID) -> DataFrame:
-    """Every index day with the reference sky site's weather of the same date.
+    """Every index day with the designated sky site's weather of the same date.
 
     The weather side is one site's daily series, at most one row per calendar
     day, so it is broadcast onto the keyed index table.
