@@ -660,5 +660,6 @@ def daily_forecast(spark: SparkSession, source: str, run_date: str | None = None
         _train(spark, source)
     scored = models.score_horizons(serving.rows, models.load_champions(spark, root))
     forecast_plan.publish_forecasts(spark, scored, root)
+    serving.skipped.write.mode("overwrite").parquet(f"{root}/exports/skipped_series")
     out = scored.select("site_id", "timestamp", "horizon_days", "probability", "band")
     return out
