@@ -28,9 +28,9 @@ def _norm(v):
     if v is None:
         return None
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        v = v.asDict()
     if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 5)
     if isinstance(v, pd.Timestamp):
