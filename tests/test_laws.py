@@ -155,3 +155,32 @@ def test_no_python_udf_in_plans(spark, data_root, name):
     df = getattr(jobs, name)(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_features_do_not_look_ahead(spark, data_root):
+    """Changing rows after a day leaves that day's model inputs unchanged."""
+    source = os.path.join(data_root, "sf0.001")
+    daily = jobs._index_daily(spark, source)
+    weather = jobs._weather_daily(spark, source)
+    cut = dt.date(2025, 6, 1)
+    later = F.col("date") > F.lit(cut)
+    changed = daily.withColumns({c: F.when(later, F.col(c) * 2 + 1).otherwise(F.col(c)).cast("float")
+                                 for c in presets.INDEX_MEASURES})
+    cols = ["site_id", "date", *presets.MODEL_INPUTS]
+    a = training_plan.training_frame(training_plan.index_weather_view(daily, weather))
+    b = training_plan.training_frame(training_plan.index_weather_view(changed, weather))
+    early = F.col("date") <= F.lit(cut)
+    assert _rows(a.where(early).select(*cols), ["site_id", "date"]) == \
+        _rows(b.where(early).select(*cols), ["site_id", "date"])
+
+
+@pytest.mark.parametrize("bucket_days", [1, 7, 365])
+def test_forward_fill_does_not_depend_on_bucket_width(spark, data_root, bucket_days):
+    from horizoncast.operators import timeseries
+    from horizoncast.plans import solar as solar_plan
+    source = os.path.join(data_root, "sf0.001")
+    hourly = solar_plan.hourly_readings(read_table(spark, source, "wind_archive"))
+    base = timeseries.forward_fill(hourly, presets.SOLAR_BASE, keys=["probe_id"], time="ts")
+    other = timeseries.forward_fill(hourly, presets.SOLAR_BASE, keys=["probe_id"], time="ts",
+                                    bucket_days=bucket_days)
+    assert _rows(base, ["probe_id", "ts"]) == _rows(other, ["probe_id", "ts"])
