@@ -76,8 +76,7 @@ def index_backfill(spark: SparkSession, records: DataFrame, root: str) -> TableR
 
 def newest_files(lines: DataFrame, *, keys: Sequence[str] = ("site_id",)) -> DataFrame:
     """Each key's newest landed file: latest ``landed_at``, then larger ``file_id``."""
-    return latest_per_key(lines.select(*keys, "landed_at", "file_id").distinct(),
-                          list(keys), ["landed_at", "file_id"])
+    return latest_per_key(lines.select(*keys, "landed_at", "file_id"), list(keys), ["landed_at", "file_id"])
 
 
 def recent_file_days(lines: DataFrame, n: int = 7) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -98,7 +99,15 @@ def upsert(spark: SparkSession, spec: FeatureTable, root: str, batch: DataFrame,
     periods present in the batch are read, merged and rewritten.
     """
     path = spec.path(root)
-    batch = _with_period(conform(batch, spec), spec)
+    batch = _with_period(conform(batch, spec), spec).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _upsert(spark, spec, path, root, batch, order)
+    finally:
+        batch.unpersist()
+
+
+def _upsert(spark: SparkSession, spec: FeatureTable, path: str, root: str, batch: DataFrame,
+            order: Sequence[str] | None) -> str:
     if not path_exists(spark, path):
         batch.repartition(PERIOD, *spec.keys).write.mode("overwrite").partitionBy(PERIOD).parquet(path)
         return path
