@@ -188,3 +188,16 @@ def test_solar_features_drop_warm_up_rows(spark):
                                         "pressure double")
     got = sorted(r.date for r in solar_features(daily).collect())
     assert got == [base + dt.timedelta(days=d) for d in range(6, 10)]
+
+
+def test_read_index_csv_names_absent_columns(spark):
+    """Made-up CSV without the Kp columns: reading it names what is missing."""
+    import os
+    import tempfile
+    from horizoncast.sources.index_csv import read_index_csv
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "part-0.csv"), "w") as f:
+        f.write("site_id, YYYY, MM, DD, Ap\n1, 2024, 1, 1, 5\n")
+    with pytest.raises(ValueError) as err:
+        read_index_csv(spark, folder)
+    assert "Kp1" in str(err.value) and "ap8" in str(err.value)
