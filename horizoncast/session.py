@@ -13,17 +13,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting points at shared storage and is always read from the
-    session.  Only when it is unset (a local test session) is a fresh folder made
-    and registered, so that ``checkpoint()`` and written tables have a home.
+    session.  Only when it is unset (a local session) is a fresh folder made and
+    given to the Spark context, so that ``checkpoint()`` and written tables have a
+    home.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="horizoncast-")
-        spark.conf.set("spark.checkpoint.dir", path)
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(path)
-    return path.rstrip("/")
+        sc.setCheckpointDir(path or tempfile.mkdtemp(prefix="horizoncast-"))
+    return (path or sc.getCheckpointDir()).rstrip("/")
 
 
 def warehouse(spark: SparkSession, source: str) -> str:
@@ -63,9 +61,3 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one landed input table ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut a long lineage with a reliable checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
