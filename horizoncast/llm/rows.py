@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -13,12 +15,24 @@ from pyspark.sql.types import StructType
 from horizoncast.session import run_dir, shared_dir
 
 
+CHUNK_BYTES = 4 << 20
+
+
+def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``CHUNK_BYTES`` of text, a longer text alone."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = np.cumsum(sizes) // CHUNK_BYTES
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    for start, size in zip(starts.tolist(), np.diff(starts, append=len(sizes)).tolist()):
+        yield batch.slice(start, size)
+
+
 def with_text_columns(docs: DataFrame, compute: Callable[[list[bytes | None]], Sequence],
                       fields: str, text: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """``docs`` with columns computed from each whole text.
 
     ``compute`` gets the UTF-8 bytes of a batch of texts (None for null) and returns
-    one sequence per column of ``fields`` (DDL).  ``keep`` names the columns to carry
+    one sequence per column of ``fields`` (DDL).  Batches are small, to bound memory.  ``keep`` names the columns to carry
     along, by default all.  A carried column with the name of a new one is replaced.
     """
     schema = StructType.fromDDL(fields)
@@ -29,11 +43,10 @@ def with_text_columns(docs: DataFrame, compute: Callable[[list[bytes | None]], S
     names = ["row", *(f.name for f in schema)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                columns = compute(batch.column(1).to_pylist())
-                arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=names)
+        for part in (chunk for batch in batches if batch.num_rows for chunk in _chunks(batch)):
+            columns = compute(part.column(1).to_pylist())
+            arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
+            yield pa.RecordBatch.from_arrays([part.column(0), *arrays], names=names)
 
     out = StructType(packed.schema.fields[:1] + schema.fields)
     return packed.mapInArrow(run, out).select("row.*", *names[1:])
