@@ -19,7 +19,7 @@ from horizoncast.plans import solar as solar_plan
 from horizoncast.plans import training as training_plan
 from horizoncast.plans import weather as weather_plan
 from horizoncast.plans import forecast as forecast_plan
-from horizoncast.session import read_table, warehouse
+from horizoncast.session import read_table, warehouse, write_report
 from horizoncast.sources import index_csv, payloads
 from horizoncast.sources.index_text import read_index_text as parse_index_text
 
@@ -31,6 +31,16 @@ def _tz(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def _report(spark: SparkSession, source: str, name: str, df: DataFrame) -> None:
+    """Keep what a job reports beside its rows in ``<tables>/reports/<name>``."""
+    write_report(df, warehouse(spark, source), name)
+
+
+def _until(df: DataFrame, arrived: str, run_date: str | None) -> DataFrame:
+    """Rows that had arrived by the end of the run date; all rows without one."""
+    return df if run_date is None else df.where(F.col(arrived) < F.date_add(F.lit(run_date).cast("date"), 1))
+
+
 def _records(spark, source):
     _tz(spark)
     return read_table(spark, source, "index_records")
@@ -99,6 +109,7 @@ def lookup_day(spark: SparkSession, source: str, day: str = "2025-12-31") -> Dat
     """The 17 indices of one day for every site; sites lacking it are reported."""
     days = index_plan.as_float(index_plan.latest_index_days(_records(spark, source)))
     rows, missing = clean.lookup_day(days.select("site_id", "date", *presets.INDEX_MEASURES), day)
+    _report(spark, source, "lookup_day_missing", missing)
     return rows
 
 
@@ -348,7 +359,9 @@ def live_solar_clean(spark: SparkSession, source: str) -> DataFrame:
 
 def live_solar_serving(spark: SparkSession, source: str) -> DataFrame:
     """Each probe's solar feature row for its newest reading day."""
-    return solar_plan.live_solar_serving(_docs(spark, source))[0]
+    rows, errors = solar_plan.live_solar_serving(_docs(spark, source))
+    _report(spark, source, "live_solar_serving_errors", errors)
+    return rows
 
 
 # ----------------------------------------------------------------- weather
@@ -402,41 +415,60 @@ def normalize_intensity(spark: SparkSession, source: str) -> DataFrame:
 
 def index_backfill(spark: SparkSession, source: str) -> DataFrame:
     """Write ``index_daily`` v1 from the archive rows and return it."""
-    return index_plan.index_backfill(spark, _records(spark, source), warehouse(spark, source)).table
+    done = index_plan.index_backfill(spark, _records(spark, source), warehouse(spark, source))
+    _report(spark, source, "index_backfill_validation", done.report)
+    return done.table
 
 
 def weather_backfill(spark: SparkSession, source: str) -> DataFrame:
     """Write ``weather_daily`` v1 from the weather responses and return it."""
     _tz(spark)
-    return weather_plan.weather_backfill(spark, read_table(spark, source, "weather_payloads"),
-                                         warehouse(spark, source)).table
+    done = weather_plan.weather_backfill(spark, read_table(spark, source, "weather_payloads"),
+                                         warehouse(spark, source))
+    _report(spark, source, "weather_backfill_validation", done.report)
+    return done.table
 
 
 def solar_backfill(spark: SparkSession, source: str) -> DataFrame:
     """Write ``solar_daily`` v2 from the hourly archive and return it."""
-    return solar_plan.solar_backfill(spark, _archive(spark, source), warehouse(spark, source)).table
+    done = solar_plan.solar_backfill(spark, _archive(spark, source), warehouse(spark, source))
+    _report(spark, source, "solar_backfill_validation", done.report)
+    return done.table
 
 
 def latest_complete_days(spark: SparkSession, source: str) -> DataFrame:
     """Complete days among the last seven of each site's newest nowcast file."""
-    return index_plan.latest_complete_days(_lines(spark, source))[0]
+    days, errors = index_plan.latest_complete_days(_lines(spark, source))
+    _report(spark, source, "latest_complete_days_errors", errors)
+    return days
 
 
 def index_refresh(spark: SparkSession, source: str, run_date: str | None = None) -> DataFrame:
-    """Backfill ``index_daily``, then upsert each site's newest nowcast days."""
+    """Backfill ``index_daily``, then upsert each site's newest nowcast days.
+
+    With ``run_date``, only records and files that had landed by that day count.
+    """
     root = warehouse(spark, source)
-    index_plan.index_backfill(spark, _records(spark, source), root)
-    return index_plan.index_refresh(spark, _lines(spark, source), root, run_date).table
+    index_plan.index_backfill(spark, _until(_records(spark, source), "landed_at", run_date), root)
+    done = index_plan.index_refresh(spark, _lines(spark, source), root, run_date)
+    _report(spark, source, "index_refresh_validation", done.report)
+    _report(spark, source, "index_refresh_errors", done.errors)
+    return done.table
 
 
 def weather_refresh(spark: SparkSession, source: str, run_date: str | None = None) -> DataFrame:
-    """Backfill ``weather_daily`` without each site's newest response, then apply it."""
+    """Backfill ``weather_daily`` without each site's newest response, then apply it.
+
+    With ``run_date``, only responses fetched by that day count.
+    """
     _tz(spark)
     root = warehouse(spark, source)
-    wx = read_table(spark, source, "weather_payloads")
+    wx = _until(read_table(spark, source, "weather_payloads"), "fetched_at", run_date)
     older = wx.join(weather_plan.newest_payloads(wx), "payload_id", "left_anti")
     weather_plan.weather_backfill(spark, older, root)
-    return weather_plan.weather_refresh(spark, wx, root, run_date).table
+    done = weather_plan.weather_refresh(spark, wx, root, run_date)
+    _report(spark, source, "weather_refresh_validation", done.report)
+    return done.table
 
 
 def upsert_features(spark: SparkSession, source: str, since: str = "2026-01-01") -> DataFrame:
@@ -449,7 +481,9 @@ def upsert_features(spark: SparkSession, source: str, since: str = "2026-01-01")
 
 def read_index_text(spark: SparkSession, source: str) -> DataFrame:
     """Typed data lines of the landed nowcast text."""
-    return parse_index_text(_lines(spark, source))[0]
+    rows, rejected = parse_index_text(_lines(spark, source))
+    _report(spark, source, "read_index_text_quarantine", rejected)
+    return rows
 
 
 def export_index_csv(spark: SparkSession, source: str) -> DataFrame:
@@ -484,7 +518,9 @@ def solar_training_set(spark: SparkSession, source: str) -> DataFrame:
 
 def serving_features(spark: SparkSession, source: str) -> DataFrame:
     """Each series' newest scoring row from its full seven-day slice."""
-    return training_plan.serving_features(_view(spark, source)).rows
+    serving = training_plan.serving_features(_view(spark, source))
+    _report(spark, source, "serving_features_skipped", serving.skipped)
+    return serving.rows
 
 
 def assemble_features(spark: SparkSession, source: str) -> DataFrame:
@@ -541,7 +577,9 @@ def upsert_predictions(spark: SparkSession, source: str) -> DataFrame:
         return forecast_plan.upsert_predictions(spark, fc, root)[0]
     late = secs >= (lo + hi) / 2
     forecast_plan.upsert_predictions(spark, fc.where(late), root)
-    return forecast_plan.upsert_predictions(spark, fc.where(~late), root)[0]
+    history, _ = forecast_plan.upsert_predictions(spark, fc.where(~late), root)
+    _report(spark, source, "upsert_predictions_rejected", forecast_plan.history_batch(fc)[1])
+    return history
 
 
 def _hindcast(spark, source) -> DataFrame:

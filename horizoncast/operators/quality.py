@@ -11,6 +11,7 @@ from pyspark.sql.types import (BooleanType, DoubleType, LongType, StringType,
                                StructField, StructType)
 
 from horizoncast.functions import is_missing
+from horizoncast.session import shared_dir, write_report
 
 
 @dataclass(frozen=True)
@@ -99,6 +100,15 @@ def validate_suite(df: DataFrame, rules: Sequence[Rule], *, table_name: str,
     return report
 
 
+def raise_if_any(failed: DataFrame, what: str) -> None:
+    """Raise ``ValidationError`` if there are failing rows, all of which a stored report lists."""
+    spark = failed.sparkSession
+    path = write_report(failed, shared_dir(spark), "failed-checks")
+    count = spark.read.schema(failed.schema).parquet(path).count()
+    if count:
+        raise ValidationError(f"{what}: {count}, listed in {path}")
+
+
 def expect_columns(spark: SparkSession, tables: dict[str, Sequence[str]],
                    required: dict[str, Sequence[str]]) -> DataFrame:
     """One row per (table, required column): whether the table has it (any case).
@@ -129,7 +139,5 @@ def expect_row_count(series: DataFrame, rows: DataFrame, *, keys: Sequence[str],
                    F.lit(min_rows).alias("min_rows")))
     out = out.withColumn("success", F.col("n_rows") >= F.col("min_rows"))
     if strict:
-        bad = [tuple(r) for r in out.where(~F.col("success")).select(*keys).limit(20).collect()]
-        if bad:
-            raise ValidationError(f"series without {min_rows} recent rows: {bad}")
+        raise_if_any(out.where(~F.col("success")), f"series without {min_rows} recent rows")
     return out

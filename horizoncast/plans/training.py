@@ -14,7 +14,7 @@ from horizoncast.operators.joins import feature_view
 from horizoncast.operators.splits import check_split, split_by_ratio
 from horizoncast.operators.timeseries import horizon_labels, lag_features
 from horizoncast.plans.weather import site_weather
-from horizoncast.sources.tables import FeatureTable, write_feature_table
+from horizoncast.sources.tables import FeatureTable, read_feature_table, write_feature_table
 
 KEYS = ["site_id"]
 
@@ -72,8 +72,8 @@ def write_training_set(spark: SparkSession, frame: DataFrame, root: str,
                        spec: FeatureTable | None = None) -> DataFrame:
     """Write the snapshot as a versioned table and read it back."""
     spec = spec or training_spec()
-    path = write_feature_table(frame, spec, root)
-    return spark.read.parquet(path).select(*spec.names)
+    write_feature_table(frame, spec, root)
+    return read_feature_table(spark, spec, root)
 
 
 def with_solar(view: DataFrame, solar_daily: DataFrame,

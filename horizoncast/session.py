@@ -51,6 +51,27 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    fs, jpath = _path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(jpath)] if fs.exists(jpath) else []
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small file; fails if it exists."""
+    fs, jpath = _path(spark, path)
+    out = fs.create(jpath, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def write_report(df: DataFrame, parent: str, name: str) -> str:
+    """Store a job's report in a new folder under ``<parent>/reports/<name>``; returns its path."""
+    path = run_dir(df.sparkSession, f"{parent}/reports/{name}", "run")
+    df.write.parquet(path)
+    return path
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a scratch folder that the calling job created in this run."""
     fs, jpath = _path(spark, path)

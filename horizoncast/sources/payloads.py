@@ -19,7 +19,7 @@ def expand_interval_series(payloads: DataFrame, measures: Sequence[str] = preset
     Element ``i`` of every measure array goes to step ``i``; steps where any
     measure is null or NaN are dropped; measures are cast to float.
     """
-    n = F.floor((F.col(end) - F.col(start)) / F.col(interval))
+    n = F.ceil((F.col(end) - F.col(start)) / F.col(interval))
     zipped = F.arrays_zip(*[F.col(m) for m in measures])
     exploded = payloads.select(*carry, start, interval, n.alias("_n"),
                                F.posexplode(zipped).alias("_i", "_v"))

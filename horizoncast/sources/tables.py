@@ -1,14 +1,16 @@
 """Versioned, keyed feature tables stored as period-partitioned Parquet.
 
-A table is ``<root>/<name>_v<version>``, partitioned by ``period`` (the month of
-its event time).  Writes check the declared schema and store a description with
-every column.  ``upsert`` replaces rows by primary key and rewrites only the
-periods a batch touches: the merged periods are staged first and then swapped in
-with a dynamic partition overwrite, so the job never overwrites files it reads.
+A table is ``<root>/<name>_v<version>``.  Every write adds a folder under ``data``,
+partitioned by ``period`` (the month of the event time), and then a numbered manifest
+under ``manifests`` that names the folder of each period.  ``upsert`` replaces rows by
+primary key and writes only the periods a batch touches; the new manifest shares all
+others.  Nothing is overwritten: a DataFrame read before keeps reading its own state,
+and a job that dies leaves the last manifest as it was.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -18,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from horizoncast.operators.clean import latest_per_key
-from horizoncast.session import path_exists, remove_own_dir, run_dir
+from horizoncast.session import list_names, run_dir, write_text
 
 PERIOD = "period"
+FILES_PER_PERIOD = 8
 
 
 @dataclass(frozen=True)
@@ -66,26 +69,49 @@ def _with_period(df: DataFrame, spec: FeatureTable) -> DataFrame:
     return df.withColumn(PERIOD, F.date_format(F.col(spec.time), "yyyy-MM"))
 
 
+def _periods(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folder of each period by the newest manifest; empty for a new table."""
+    numbers = [n for n in list_names(spark, f"{path}/manifests") if n.endswith(".json")]
+    if not numbers:
+        return {}
+    return json.loads(spark.read.text(f"{path}/manifests/{max(numbers)}", wholetext=True).first()[0])
+
+
+def _add_snapshot(df: DataFrame, spec: FeatureTable, path: str, shared: Mapping[str, str]) -> None:
+    """Write ``df`` to a new folder and a manifest of its periods and the ``shared`` ones."""
+    spark = df.sparkSession
+    folder = run_dir(spark, f"{path}/data", "write")
+    # At most FILES_PER_PERIOD files in each period, however many tasks write.
+    spread = F.pmod(F.hash(*spec.keys), F.lit(FILES_PER_PERIOD))
+    df.repartition(PERIOD, spread).write.partitionBy(PERIOD).parquet(folder)
+    new = {n.split("=", 1)[1]: folder for n in list_names(spark, folder) if n.startswith(f"{PERIOD}=")}
+    number = len(list_names(spark, f"{path}/manifests")) + 1
+    write_text(spark, f"{path}/manifests/{number:08d}.json", json.dumps({**shared, **new}))
+
+
+def _read_periods(spark: SparkSession, spec: FeatureTable, folders: Mapping[str, str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], spec.schema())
+    return spark.read.schema(spec.schema()).parquet(*(f"{f}/{PERIOD}={p}" for p, f in sorted(folders.items())))
+
+
 def write_feature_table(df: DataFrame, spec: FeatureTable, root: str) -> str:
-    """Write (or fully replace) a table version; returns its path."""
+    """Write a table version anew, in place of all its rows; returns its path."""
     path = spec.path(root)
-    (_with_period(conform(df, spec), spec)
-     .repartition(PERIOD, *spec.keys)
-     .write.mode("overwrite").partitionBy(PERIOD).parquet(path))
+    _add_snapshot(_with_period(conform(df, spec), spec), spec, path, {})
     return path
 
 
 def read_feature_table(spark: SparkSession, spec: FeatureTable, root: str,
                        columns: Sequence[str] | None = None) -> DataFrame:
-    """Scan a table version: the chosen columns, or all declared ones."""
-    df = spark.read.parquet(spec.path(root))
-    return df.select(*(columns or spec.names))
+    """The table as it is now: the chosen columns, or all declared ones."""
+    return _read_periods(spark, spec, _periods(spark, spec.path(root))).select(*(columns or spec.names))
 
 
 def column_descriptions(spark: SparkSession, spec: FeatureTable, root: str) -> dict[str, str]:
     """Descriptions stored with the written columns."""
     return {f.name: f.metadata.get("comment", "")
-            for f in spark.read.parquet(spec.path(root)).schema.fields if f.name != PERIOD}
+            for f in read_feature_table(spark, spec, root).schema.fields}
 
 
 def upsert(spark: SparkSession, spec: FeatureTable, root: str, batch: DataFrame,
@@ -101,21 +127,19 @@ def upsert(spark: SparkSession, spec: FeatureTable, root: str, batch: DataFrame,
     path = spec.path(root)
     batch = _with_period(conform(batch, spec), spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _upsert(spark, spec, path, root, batch, order)
+        return _upsert(spark, spec, path, batch, order)
     finally:
         batch.unpersist()
 
 
-def _upsert(spark: SparkSession, spec: FeatureTable, path: str, root: str, batch: DataFrame,
+def _upsert(spark: SparkSession, spec: FeatureTable, path: str, batch: DataFrame,
             order: Sequence[str] | None) -> str:
-    if not path_exists(spark, path):
-        batch.repartition(PERIOD, *spec.keys).write.mode("overwrite").partitionBy(PERIOD).parquet(path)
-        return path
     # The touched periods are months, bounded by the batch's time span.
-    periods = [r[0] for r in batch.select(PERIOD).distinct().collect()]
-    if not periods:
+    touched = {r[0] for r in batch.select(PERIOD).distinct().collect()}
+    if not touched:
         return path
-    stored = spark.read.parquet(path).where(F.col(PERIOD).isin(periods))
+    folders = _periods(spark, path)
+    stored = _with_period(_read_periods(spark, spec, {p: f for p, f in folders.items() if p in touched}), spec)
     if order:
         both = stored.select(*spec.names, PERIOD).unionByName(batch.select(*spec.names, PERIOD))
         merged = latest_per_key(both, list(spec.keys), list(order),
@@ -123,12 +147,5 @@ def _upsert(spark: SparkSession, spec: FeatureTable, path: str, root: str, batch
     else:
         kept = stored.join(batch.select(*spec.keys), list(spec.keys), "left_anti")
         merged = kept.unionByName(batch.select(*spec.names, PERIOD))
-    staging = run_dir(spark, root, f"{spec.name}-staging")
-    try:
-        merged.repartition(PERIOD, *spec.keys).write.mode("overwrite").partitionBy(PERIOD).parquet(staging)
-        (spark.read.parquet(staging).select(*spec.names, PERIOD)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PERIOD).parquet(path))
-    finally:
-        remove_own_dir(spark, staging)
+    _add_snapshot(merged, spec, path, folders)
     return path

@@ -19,12 +19,11 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.driver.memory", "8g"))
+               .config("spark.driver.memory", "8g")
+               # A fresh folder stands in for the cluster's shared one.
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="horizoncast-test-")))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Local tests only: a fresh folder stands in for the cluster's shared one.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="horizoncast-test-"))
     yield session
 
 
