@@ -35,7 +35,9 @@ def _library_encoder(description: str):
     tokenizer.no_padding()
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids: list[list[int]] = []
+        for at in range(0, len(texts), 20_000):  # the library's results are large
+            ids += [e.ids for e in tokenizer.encode_batch_fast(texts[at:at + 20_000], add_special_tokens=False)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return sizes, np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum())
     return encode

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MAX_KEPT = 1_000_000
+MAX_KEPT = 500_000
 
 
 def split_units(text: str) -> list[str]:
