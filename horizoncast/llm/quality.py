@@ -4,8 +4,10 @@ Each text is described by a vector of transformed statistics.  For every languag
 source the minimum covariance determinant method finds the location and scatter of the
 three quarters of vectors that lie closest together: starting from the medians, it
 repeatedly takes the nearest vectors and computes their mean and covariance anew.  Texts
-far away by the resulting Mahalanobis distance are rejected.  All of it is DataFrame
-work; what a step gathers is one row per group and distance class.
+far away by the resulting Mahalanobis distance are rejected.  Where a language and source
+have too few texts for a fit of their own, the fit over the whole language judges them, or
+else the one over all texts.  All of it is DataFrame work; what a step gathers is one row
+per group and distance class.
 """
 
 from __future__ import annotations
@@ -132,14 +134,35 @@ def robust_distances(vectors: DataFrame, groups: list[str]) -> DataFrame:
     return fit.withColumn("place", F.row_number().over(best)).where("place = 1").drop("place", "start", "spread", "n")
 
 
+def _fits_of_groups(vectors: DataFrame) -> DataFrame:
+    """Per language and source: ``fits``, those its texts take part in, and ``judge``, the one that judges them.
+
+    A fit stands for one source of a language, for a language, or for all texts.  The
+    narrowest one with at least ``MIN_GROUP`` texts judges, or else the one over all texts.
+    """
+    sources = stored(vectors.groupBy("_language", "_source").agg(F.count("*").alias("n")), "groups")
+    few, rare = F.col("n") < MIN_GROUP, F.col("n_language") < MIN_GROUP
+    languages = sources.groupBy("_language").agg(F.sum("n").alias("n_language"), F.max(few).alias("any_few"))
+    everything = languages.agg(F.sum("n_language").alias("n_all"), F.max(rare).alias("any_rare"))
+
+    def fit(scope: str, language: Column, source: Column, size: str) -> Column:
+        return F.struct(F.lit(scope).alias("scope"), language.alias("of_language"), source.alias("of_source"), F.col(size).alias("size"))
+    own = fit("source", F.col("_language"), F.col("_source"), "n")
+    wider = fit("language", F.col("_language"), F.lit(""), "n_language")
+    widest = fit("all", F.lit(""), F.lit(""), "n_all")
+    fits = F.array(F.when(~few, own), F.when(F.col("any_few") & ~rare, wider), F.when(F.col("any_rare"), widest))
+    return stored(sources.join(languages, "_language").crossJoin(everything).select(
+        "_language", "_source", F.array_compact(fits).alias("fits"), F.when(~few, own).when(~rare, wider).otherwise(widest).alias("judge")), "groups")
+
+
 def judge_quality(docs: DataFrame, text: str = "text", language: str = "lang", source: str = "source",
                   keep: list[str] | None = None) -> DataFrame:
     """``docs`` with text statistics, ``base_failed``, ``distance`` and ``kept``.
 
     ``base_failed``: fewer than 50 words, or over half of them in repeated windows.  Such
-    texts are not kept and take no part in the fit.  Rows without language or source form
-    groups of their own.  A group of fewer than ``MIN_GROUP`` texts has no distance and
-    rejects none.
+    texts are not kept, have no distance and take no part in a fit.  Rows without language
+    or source form groups of their own.  Every other text has a distance, by the narrowest
+    fit with enough texts.
     """
     keep = keep or docs.columns
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
@@ -149,9 +172,14 @@ def judge_quality(docs: DataFrame, text: str = "text", language: str = "lang", s
     rows = stored(rows.select("*", *(F.when(~F.col("base_failed"), x).alias(f"x{i}") for i, x in enumerate(_vector()))), "statistics")
     groups = ["_language", "_source"]
     vectors = rows.where("not base_failed").select(*groups, *(f"x{i}" for i in range(SIZE)))
-    large = vectors.groupBy(*groups).count().where(F.col("count") >= MIN_GROUP).drop("count")
-    fits = robust_distances(vectors.join(large, groups), groups)
-    judged = _distance(rows.join(fits, groups, "left")).withColumn("distance", F.col("distance") / CORE_SCALE)
+    plan = _fits_of_groups(vectors)
+    scope = ["scope", "of_language", "of_source"]
+    fits = robust_distances(vectors.join(plan, groups).select(F.inline("fits"), *(f"x{i}" for i in range(SIZE))).drop("size"), scope)
+    judges = stored(plan.select(*groups, "judge.*").join(fits, scope).drop(*scope), "fits")
+    judged = _distance(rows.join(judges, groups, "left")).withColumn("distance", F.col("distance") / CORE_SCALE)
+    # Few texts tell little about the spread of others: there distances count as under Student's t distribution.
+    small = F.col("size") * F.log1p(F.col("distance") / F.col("size"))
+    judged = judged.withColumn("distance", F.when(F.col("size") < MIN_GROUP, small).otherwise(F.col("distance")))
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance"]
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE)
     carried = [F.col("_row")[c].alias(c) for c in keep if c.lower() not in [*added, "kept"]]

@@ -164,6 +164,18 @@ def test_quality_statistics_and_outliers(spark):
     assert sum(found[i].kept for i in range(120)) >= 118
 
 
+def test_quality_of_small_groups(spark):
+    """A source, or a language, with few texts is judged by the wider fit."""
+    marked = lambda i: " ".join(w + "###" for w in _text(i, 200).split())
+    rows = [(i, _text(i, 200 + i % 50), "en", f"s{i % 20}") for i in range(120)] + [(200 + i, _text(i, 220), "fr", "s") for i in range(5)]
+    rows += [(998, marked(1), "en", "s3"), (999, marked(2), "fr", "s")]
+    for kept, rejected in ((rows, {998, 999}), (rows[100:], {998, 999}), (rows[:3], set())):
+        docs = spark.createDataFrame(kept, "doc_id long, text string, lang string, source string")
+        found = quality.judge_quality(docs).collect()
+        assert all(r.distance is not None for r in found)
+        assert {r.doc_id for r in found if not r.kept} == rejected
+
+
 def test_page_text(spark):
     page = ("<html><title>T</title><nav><a href=1>Home</a></nav><article><h1>A &amp; B</h1><p>One\n two<br>three.<p>Four &lt; five"
             "</article><div class='comments'><p>Great text, thank you!</p></div><script>var x='<p>no</p>'</script><footer>&copy; X</footer>")
