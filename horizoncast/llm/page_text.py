@@ -90,12 +90,23 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
     return blocks
 
 
+def _longest_before(own: np.ndarray) -> np.ndarray:
+    """Per block, the words of the longest block before it, back to the last one that is mostly links."""
+    longest, found = 0.0, []
+    for words, density in own.tolist():
+        found.append(longest)
+        longest = 0.0 if density > 0.5 else max(longest, words)
+    return np.array(found)
+
+
 def block_features(blocks: list[tuple[str, int, int, int]]) -> np.ndarray:
-    """Per block: region, then words and link density of itself, the one before and the one after."""
+    """Per block: region, then words and link density of itself, the one before and the
+    one after, then the longest text before and after."""
     numbers = np.array([b[1:] for b in blocks], float).reshape(-1, 3)
     own = np.column_stack([numbers[:, 0], numbers[:, 1] / np.maximum(numbers[:, 0], 1)])
     none = np.zeros((1, 2))
-    return np.column_stack([numbers[:, 2], own, np.vstack([none, own])[:-1], np.vstack([own, none])[1:]])
+    return np.column_stack([numbers[:, 2], own, np.vstack([none, own])[:-1], np.vstack([own, none])[1:],
+                            _longest_before(own), _longest_before(own[::-1])[::-1]])
 
 
 def grow_tree(features: np.ndarray, kept: np.ndarray, depth: int = MAX_DEPTH):

@@ -184,6 +184,20 @@ def test_page_text(spark):
     assert found[1].text == ""
 
 
+def test_page_text_without_article_element():
+    """Short blocks between long paragraphs belong to the text, those among links do not."""
+    long = ["The new line connects the station with the hospital and the university, and takes eleven minutes from end to end.",
+            "Trams leave every ten minutes during the day and every half an hour at night, also on Sundays and on public holidays.",
+            "A second line to the harbour is planned, but its route and its cost will only be decided after the elections."]
+    short = ["New tram line opens", "Tickets and times", "Single ride two euros", "Children ride free", "Some doubt it."]
+    page = (f"<body><div><a href=1>Home</a> <a href=2>Town</a></div><div><h1>{short[0]}</h1><p>{long[0]}</p><h2>{short[1]}</h2><p>{long[1]}</p>"
+            f"<ul><li>{short[2]}</li><li>{short[3]}</li></ul><p>{short[4]}</p><p>{long[2]}</p></div>"
+            "<div><a href=3>Bus strike ends</a></div><div>Terms of use</div></body>")
+    tree = page_text.train_block_tree()
+    assert page_text.main_text(page, tree).split("\n") == [short[0], long[0], short[1], long[1], *short[2:], long[2]]
+    assert page_text.main_text(f"<p>{long[0]}</p>", tree) == long[0]
+
+
 def test_odd_rows_and_empty_tables(spark, odd):
     model = language.fit([b"one two three", b"eins zwei drei"] * 5, ["en", "de"] * 5)
     items = spark.createDataFrame([(1, _text(1, 20))], "item_id long, text string")
