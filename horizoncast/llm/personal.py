@@ -1,6 +1,6 @@
 """Personal data: spans found by weak supervision, with DataFrame functions alone.
 
-Patterns propose spans.  Three labelers vote on each: one checks its format, one looks it
+Patterns propose spans, by their form or by the words before them.  Three labelers vote on each: one checks its format, one looks it
 up in a gazetteer, one reads the words before it.  Expectation-maximisation over the
 counts of vote combinations estimates how reliable each labeler is and how likely each
 combination is to mean personal data.  A logistic span classifier is then trained on
@@ -24,6 +24,16 @@ KINDS = [*BASE_KINDS, "secret", "name"]
 GIVEN_NAMES = ("James Mary John Patricia Robert Jennifer Michael Linda William Elizabeth David Barbara Richard Susan "
                "Joseph Jessica Thomas Sarah Charles Karen Hans Ursula Klaus Monika Jürgen Petra Pierre Jean Marie "
                "Nathalie Jacques Isabelle José María Antonio Carmen Juan Ana Carlos Lucía").split()
+TITLES = "mrs?|ms|miss|dr|prof|dear|herrn?|frau|monsieur|madame|mme|señora?|sra?"
+NO_NAMES = rf"(?i:{TITLES}|sir|sirs|madam|all|customers?|friends?|readers?|team|colleagues?)(?!\p{{L}})"
+NAME_WORD = r"\p{Lu}\p{L}*+(?:['’-]\p{Lu}\p{L}*+)*+"
+TITLED_NAME = (rf"(?=\p{{Lu}})(?<=(?<!\p{{L}})(?i:{TITLES}|name:|name is)\.? )(?!{NO_NAMES})"
+               rf"(?:\p{{Lu}}\. ?)*+{NAME_WORD}(?: (?:(?:de|la|del|van|von|der|den|di|da) )*+{NAME_WORD}){{0,2}}+")
+SECRET_WORDS = "password|passwd|pwd|token|secret|api[ _-]?key|passwort|contraseña"
+# Whatever is assigned to a secret's name: within quotes, or up to a blank, the next URL parameter or closing punctuation.
+ASSIGNED = rf"(?i:{SECRET_WORDS})[\"']? {{0,2}}[=:] {{0,2}}"
+ASSIGNED_SECRET = (rf"(?<=[=:] {{0,2}}[\"']?)(?=\S)(?:(?<={ASSIGNED}\")[^\"\n]++(?=\")|(?<={ASSIGNED}')[^'\n]++(?=')"
+                   rf"|(?<={ASSIGNED})(?!\"[^\"\n]*+\"|'[^'\n]*+')(?:[^\s&.,;)\]}}]|[.,;)\]}}](?=\S)|&(?!\w++=))++)")
 # Possessive quantifiers, and no start inside a run that failed from its start, keep every
 # pattern linear on long texts without changing what it matches.
 PATTERNS = [
@@ -32,19 +42,19 @@ PATTERNS = [
     ("card", True, r"[0-9](?:[ -]?[0-9])++", ""),
     ("phone", True, r"\+[0-9][ ().0-9-]+[0-9]", "+"),
     ("card", False, r"(?<![0-9])(?:[0-9]{4}[ -]?){3}[0-9]{1,7}(?![0-9])", ""),
-    ("secret", False, r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]{0,40}[0-9])[A-Za-z0-9_-]{16,200}+(?![A-Za-z0-9_-])", ""),
-    ("name", False, rf"(?<!\p{{L}})(?:{'|'.join(GIVEN_NAMES)}) \p{{Lu}}\p{{Ll}}{{1,40}}+", ""),
+    ("secret", False, rf"{ASSIGNED_SECRET}|(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{{16,}}+", ""),
+    ("name", False, rf"{TITLED_NAME}|(?<!\p{{L}})(?:{'|'.join(GIVEN_NAMES)}) \p{{Lu}}\p{{Ll}}{{1,40}}+", ""),
 ]
 FORMATS = {"email": r"^[A-Za-z0-9][^@]*@.*\.[A-Za-z]{2,24}$", "ip": r"^(?!0)", "card": r"^[3-6]", "phone": r"^\+[1-9]",
-           "secret": r"^(?=.*[0-9].*[0-9])(?=.*[A-Za-z])", "name": r"^\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}{2,}$"}
+           "secret": r"^(?=.*[0-9].*[0-9])(?=.*[A-Za-z])|^.{1,15}$|^[^0-9]+$", "name": r"^\p{Lu}.*\p{L}{2}$"}
 GAZETTEER = {"email": r"\.(com|org|net|edu|gov|info|io|de|fr|es|uk|eu)$", "ip": r"^(?!127\.|255\.|0\.)",
              "card": r"^(4|5[1-5]|3[47]|6011|65)", "phone": r"^\+(1|33|34|44|49|39|31|41|43|46|61|81|86|91)",
              "secret": r"^(AKIA|ASIA|ghp_|gho_|sk-|sk_live_|xoxb-|AIza)", "name": rf"^({'|'.join(GIVEN_NAMES)}) "}
 CUES = {"email": r"(?i)\b(e-?mail|contact|write to|courriel|correo)\W*$", "ip": r"(?i)\b(ip|host|client|server|from)\W*$",
         "card": r"(?i)\b(card|visa|mastercard|credit|karte|carte|tarjeta)\W*$",
         "phone": r"(?i)\b(phone|tel|call|mobile|fax|telefon|téléphone|teléfono)\W*$",
-        "secret": r"(?i)\b(password|passwd|pwd|token|secret|api[ _-]?key|passwort|contraseña)\W*$",
-        "name": r"(?i)\b(mr|mrs|ms|dr|dear|name|contact|herr|frau|monsieur|madame|señor|señora)\W*$"}
+        "secret": rf"(?i)({SECRET_WORDS})\W*$",
+        "name": rf"(?i)\b({TITLES}|name|name is|contact)\W*$"}
 COUNTER_CUE = r"(?i)\b(version|order|invoice|isbn|issn|page|figure|commit|build|checksum|sha1|md5|doi)\W*$"
 BLOCK = 64
 ROUNDS = 50
@@ -129,9 +139,12 @@ def candidate_spans(text: Column) -> Column:
 
 
 def _likelihoods(counts: list) -> list[float]:
-    """Chance of personal data for each (kind, votes, count), by expectation-maximisation."""
+    """Chance of personal data for each (kind, votes, count), by expectation-maximisation.
+
+    A labeler that abstains says nothing for or against it.
+    """
     prior = {k: 0.7 for k in range(len(KINDS))}
-    says = {(v, y, x): {1: 0.7, 0: 0.1, -1: 0.2}[x if y else (1 - x if x >= 0 else x)]
+    says = {(v, y, x): {1: 0.7, 0: 0.1, -1: 1.0}[x if y else (1 - x if x >= 0 else x)]
             for v in VOTES for y in (0, 1) for x in (-1, 0, 1)}
     chance: list[float] = []
     for _ in range(ROUNDS):
@@ -146,7 +159,7 @@ def _likelihoods(counts: list) -> list[float]:
         for v in VOTES:
             for y in (0, 1):
                 weight = {x: 1 + sum(r["count"] * (c if y else 1 - c) for r, c in zip(counts, chance) if r[v] == x)
-                          for x in (-1, 0, 1)}
+                          for x in (0, 1)}
                 says |= {(v, y, x): w / sum(weight.values()) for x, w in weight.items()}
     return chance
 

@@ -15,6 +15,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from horizoncast.llm import (bpe, decontaminate, katz, language, page_text, personal, quality, repeats, simhash,
@@ -126,6 +127,24 @@ def test_personal_data_base_spans(spark):
     assert "mail [EMAIL] or [PHONE], card [CARD], host [IP] not" in clean[1]
 
 
+def test_personal_data_by_context(spark):
+    """Names and credentials, all made up for the test, that only the words before them give away."""
+    key = "k" * 50 + "7" * 250
+    texts = ["Dear Mr Novak, thank you", "Ask Dr. Zoë O'Brien-Lind about it", "set password=hunter and go", 'use "api_key": "blue sky" here',
+             "open ?token=x9&page=2 now", f"the token={key} is long", f"found {key} there", "Dear Customer, the old bridge was closed"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in personal.redact(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == [
+        "Dear Mr [NAME], thank you", "Ask Dr. [NAME] about it", "set password=[SECRET] and go", 'use "api_key": "[SECRET]" here',
+        "open ?token=[SECRET]&page=2 now", "the token=[SECRET] is long", "found [SECRET] there", texts[-1]]
+
+
+def test_abstaining_labelers_do_not_outvote_the_others():
+    votes = [(0, 1, 1, -1, 12), (1, 1, 1, -1, 32), (2, 1, 1, -1, 22), (3, 1, 1, -1, 19), (4, 0, -1, -1, 11), (4, 1, -1, 1, 13)]
+    chance = personal._likelihoods([Row(kind=k, by_format=f, by_gazetteer=g, by_context=c, count=n) for k, f, g, c, n in votes])
+    assert [c > 0.5 for c in chance] == [True, True, True, True, False, True]
+
+
 def test_repeats_equal_brute_force(spark):
     passage = _text(3, 60)
     rows = [(1, "start " + passage), (2, passage[20:] + " end"), (3, "ab" * 150), (4, None), (5, "é" * 80), (6, "short")]
