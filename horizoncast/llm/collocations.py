@@ -6,11 +6,15 @@ grouped by their first word, and where a first word alone would fill a good part
 group's budget, by their first two, three or four words.  Each group builds its own subtree,
 cut at depth ``LONGEST``: its suffixes in order, with equal ones as one leaf and how often it
 occurs.  How often a phrase occurs is the total of the leaves below it.
+
+Prefixes are sized by counting them in a fixed number of buckets.  The same counts tell which
+pairs of words are too rare for any frequent phrase; suffixes end before such a pair.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +30,8 @@ LEAST_COUNT = 30
 SCALE = 2_000_000
 CONTAINED_PERCENT = 80
 TOP = 2000
-SUFFIXES_PER_GROUP = 4_000_000
+SUFFIXES_PER_GROUP = 2_000_000
+BUCKETS = 1 << 24
 SALTS = 64
 # A-Z in lower case, tabs as blanks; punctuation and line ends close a piece.
 PIECES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!?\n\v\f\r" else b for b in range(256))
@@ -45,34 +50,46 @@ class _Coded:
     def __init__(self, lang: str, texts: list[bytes]):
         self.lang = lang
         joined = b"\n".join([*texts, b""]).translate(PIECES).replace(b"\n", b" \n ")
-        words = pa.array(joined.split(b" "), pa.binary()).dictionary_encode()
+        words = pc.split_pattern(pa.array([joined], pa.large_string()), " ").values.dictionary_encode()
         names = words.dictionary.to_pylist()
-        number = np.cumsum([n not in (b"", b"\n") for n in names])
-        number[[i for i, n in enumerate(names) if n in (b"", b"\n")]] = 0
+        breaks = np.array([names.index(""), names.index("\n")])
+        number = np.cumsum(np.isin(np.arange(len(names)), breaks, invert=True))
+        number[breaks] = 0
         codes = words.indices.to_numpy()
-        self.codes = number[codes[codes != names.index(b"")]]
-        self.words = [n for n in names if n not in (b"", b"\n")]
-        self.hashes = np.fromiter(map(xxhash.xxh64_intdigest, [b"", *self.words]), np.uint64, len(self.words) + 1)
+        self.codes = number[codes[codes != breaks[0]]]
+        self.words = [n for n in names if n not in ("", "\n")]
+        self.hashes = np.fromiter(map(xxhash.xxh64_intdigest, ["", *self.words]), np.uint64, len(self.words) + 1)
+
+    def prefix_buckets(self, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Buckets of the first 1, 2, ... words of each suffix, given as rows of word numbers."""
+        key = np.full(len(rows), xxhash.xxh64_intdigest(self.lang), np.uint64)
+        for column in rows.T:
+            key = _mixed(key, self.hashes[column])
+            yield (key % np.uint64(BUCKETS)).astype(np.int64)
+
+    def runs(self, size: int) -> np.ndarray:
+        """The ``size`` words from every word on, as far as its piece has so many."""
+        rows = np.lib.stride_tricks.sliding_window_view(self.codes, size) if len(self.codes) >= size else np.empty((0, size), np.int64)
+        return rows[(rows > 0).all(axis=1)]
 
-    def suffixes(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct suffixes (one row of ``LONGEST`` word numbers each, 0 past the end) and their counts."""
+    def suffixes(self, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct suffixes of two words or more and their counts, ended before a rare pair of words.
+
+        One row of ``LONGEST`` word numbers each, 0 past the end.  ``frequent`` has a bit for every bucket.
+        """
         padded = np.concatenate([self.codes, np.zeros(LONGEST, np.int64)])
-        columns = [padded[:len(self.codes)]]
+        pairs = np.stack([padded[:-1], padded[1:]], axis=1)
+        *_, bucket = self.prefix_buckets(pairs)
+        joined = (pairs > 0).all(axis=1) & (frequent[bucket >> 3] >> (bucket & 7) & 1 > 0)
+        at = np.flatnonzero(joined)
+        going, columns = np.ones(len(at), bool), [padded[at].astype(np.int32)]
         for k in range(1, LONGEST):
-            columns.append(np.where(columns[-1] > 0, padded[k:k + len(self.codes)], 0))
-        on = columns[0] > 0
+            going = going & joined[at + k - 1]
+            columns.append(np.where(going, padded[at + k], 0).astype(np.int32))
         names = [f"w{k}" for k in range(LONGEST)]
-        table = pa.table([c[on].astype(np.int32) for c in columns], names)
-        leaves = table.group_by(names, use_threads=False).aggregate([([], "count_all")])
+        leaves = pa.table(columns, names).group_by(names, use_threads=False).aggregate([([], "count_all")])
         return np.stack([leaves[n].to_numpy() for n in names], axis=1), leaves["count_all"].to_numpy()
 
-    def prefix_keys(self, rows: np.ndarray) -> Iterator[np.ndarray]:
-        """Keys of the first 1, 2, ... words of each suffix."""
-        key = np.full(len(rows), xxhash.xxh64_intdigest(self.lang), np.uint64)
-        for column in rows.T:
-            key = _mixed(key, self.hashes[column])
-            yield key
-
 
 def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[_Coded]:
     """The texts (lang, text) of a task by language, a few MB at a time."""
@@ -89,58 +106,62 @@ def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[_Coded]:
 
 
 def _word_counts(texts: DataFrame) -> DataFrame:
-    """(lang, phrase, n, key): how often every word occurs."""
+    """(lang, phrase, n, bucket): how often every word occurs."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _coded(batches):
             n = np.bincount(part.codes, minlength=len(part.words) + 1)[1:]
-            key, = part.prefix_keys(np.arange(1, len(part.words) + 1)[:, None])
+            bucket, = part.prefix_buckets(np.arange(1, len(part.words) + 1)[:, None])
             yield pa.RecordBatch.from_arrays([pa.array([part.lang] * len(n), pa.string()), pa.array(part.words, pa.string()),
-                                              pa.array(n), pa.array(key.view(np.int64))], names=["lang", "phrase", "n", "key"])
-    counts = texts.mapInArrow(run, f"{NODE}, key bigint")
-    return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.first("key").alias("key"))
+                                              pa.array(n), pa.array(bucket)], names=["lang", "phrase", "n", "bucket"])
+    counts = texts.mapInArrow(run, f"{NODE}, bucket bigint")
+    return counts.groupBy("lang", "phrase", "bucket").agg(F.sum("n").alias("n"))
 
 
-def _longer_prefixes(texts: DataFrame, crowded: np.ndarray, words: int) -> DataFrame:
-    """(key, n) of the prefixes of ``words`` words that continue a crowded one."""
+def _prefix_counts(texts: DataFrame, size: int, within: np.ndarray | None) -> DataFrame:
+    """(bucket, n) of the prefixes of ``size`` words; only those that continue one of the buckets ``within``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _coded(batches):
-            rows, n = part.suffixes()
-            keys = list(part.prefix_keys(rows))
-            on = np.isin(keys[words - 2], crowded)
-            yield pa.RecordBatch.from_arrays([pa.array(keys[words - 1][on].view(np.int64)), pa.array(n[on])], names=["key", "n"])
-    return texts.mapInArrow(run, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+            *_, shorter, bucket = part.prefix_buckets(part.runs(size))
+            found, n = np.unique(bucket if within is None else bucket[np.isin(shorter, within)], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["bucket", "n"])
+    return texts.mapInArrow(run, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
 
 
-def _crowded_prefixes(texts: DataFrame, words: DataFrame, budget: int) -> np.ndarray:
-    """Keys of the prefixes that hold over a sixteenth of a group's budget.
+def _sized_prefixes(texts: DataFrame, words: DataFrame, least: int, budget: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """A bit for every bucket whose pairs of words occur ``least`` times, and each size's crowded buckets.
 
-    At most 16 x suffixes / budget keys on each level, eight bytes each, whatever the texts.
+    A crowded bucket holds over a quarter of a group's budget, so there are at most
+    4 x words / budget of each size.  The bits take ``BUCKETS`` / 8 bytes, whatever the texts.
     """
-    level, found = words, [np.empty(0, np.uint64)]
-    for size in range(2, LONGEST + 1):
-        keys = [r.key for r in level.where(F.col("n") > budget // 16).select("key").collect()]
-        if not keys:
-            break
-        found.append(np.array(keys, np.int64).view(np.uint64))
-        if size < LONGEST:
-            level = _longer_prefixes(texts, np.sort(found[-1]), size)
-    return np.sort(np.concatenate(found))
-
-
-def _grouped_suffixes(texts: DataFrame, crowded: np.ndarray, groups: int) -> DataFrame:
+    def crowded(counts: DataFrame) -> np.ndarray:
+        return np.sort(np.array([r.bucket for r in counts.where(F.col("n") > budget // 4).select("bucket").collect()], np.int64))
+
+    pairs = stored(_prefix_counts(texts, 2, None), "pairs")
+    frequent = np.zeros(BUCKETS // 64, np.int64)
+    bits = pairs.where(F.col("n") >= least).groupBy((F.col("bucket") / 64).cast("int").alias("place")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(bucket % 64 as int)))").alias("bits"))
+    for r in bits.collect():
+        frequent[r.place] = r.bits
+    sizes = [crowded(words.groupBy("bucket").agg(F.sum("n").alias("n"))), crowded(pairs)]
+    while len(sizes) < LONGEST - 1 and len(sizes[-1]):
+        sizes.append(crowded(_prefix_counts(texts, len(sizes) + 1, sizes[-1])))
+    return frequent.view(np.uint8), sizes
+
+
+def _grouped_suffixes(texts: DataFrame, frequent: np.ndarray, crowded: list[np.ndarray], groups: int) -> DataFrame:
     """(group, lang, depth, suffix, n): leaves of the suffix tree, routed by their first ``depth`` words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _coded(batches):
-            rows, n = part.suffixes()
-            route, depth = np.zeros(len(rows), np.uint64), np.zeros(len(rows), np.int8)
+            rows, n = part.suffixes(frequent)
+            route, depth = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.int8)
             going = np.ones(len(rows), bool)
-            for key in part.prefix_keys(rows):
-                route[going], depth[going] = key[going], depth[going] + 1
-                going &= np.isin(key, crowded)
+            for bucket, full in zip_longest(part.prefix_buckets(rows), crowded):
+                route[going], depth[going] = bucket[going], depth[going] + 1
+                going &= np.isin(bucket, full) if full is not None else False
             words = pa.array([None, *part.words], pa.string())
             suffix = pc.binary_join_element_wise(*(words.take(pa.array(c)) for c in rows.T), " ", null_handling="skip")
             yield pa.RecordBatch.from_arrays(
-                [pa.array((route % np.uint64(groups)).astype(np.int32)), pa.array([part.lang] * len(n), pa.string()),
+                [pa.array((route % groups).astype(np.int32)), pa.array([part.lang] * len(n), pa.string()),
                  pa.array(depth), suffix, pa.array(n)], names=["group", "lang", "depth", "suffix", "n"])
     return texts.mapInArrow(run, "group int, lang string, depth tinyint, suffix string, n bigint")
 
@@ -193,8 +214,8 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", least
     words = stored(_word_counts(texts), "words")
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     suffixes = words.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    crowded = _crowded_prefixes(texts, words, budget)
-    nodes = (_grouped_suffixes(texts, crowded, max(1, -(-2 * suffixes // budget))).groupBy("group")
+    frequent, crowded = _sized_prefixes(texts, words, least, budget)
+    nodes = (_grouped_suffixes(texts, frequent, crowded, max(1, -(-2 * suffixes // budget))).groupBy("group")
              .applyInArrow(_subtree(least), NODE))
     longer = nodes.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return longer.unionByName(words.select("lang", "phrase", "n")).where(F.col("n") >= least), totals
