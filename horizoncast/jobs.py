@@ -15,6 +15,7 @@ from horizoncast import presets
 from horizoncast import functions as fx
 from horizoncast.operators import clean, joins, metrics, quality, splits, timeseries
 from horizoncast.plans import index as index_plan
+from horizoncast.plans import models
 from horizoncast.plans import solar as solar_plan
 from horizoncast.plans import training as training_plan
 from horizoncast.plans import weather as weather_plan
@@ -22,6 +23,7 @@ from horizoncast.plans import forecast as forecast_plan
 from horizoncast.session import read_table, warehouse, write_report
 from horizoncast.sources import index_csv, payloads
 from horizoncast.sources.index_text import read_index_text as parse_index_text
+from horizoncast.sources.tables import snapshot_manifest
 
 SITE = ["site_id"]
 
@@ -495,13 +497,18 @@ def export_index_csv(spark: SparkSession, source: str) -> DataFrame:
 
 # --------------------------------------------------------------- training
 
-def _view(spark, source) -> DataFrame:
-    return training_plan.index_weather_view(_index_daily(spark, source), _weather_daily(spark, source))
+def _view(spark, source, run_date: str | None = None) -> DataFrame:
+    days = index_plan.index_daily_rows(_until(_records(spark, source), "landed_at", run_date))
+    weather = weather_plan.weather_daily_rows(_until(read_table(spark, source, "weather_payloads"), "fetched_at", run_date))
+    return training_plan.index_weather_view(days, weather)
 
 
-def training_set(spark: SparkSession, source: str) -> DataFrame:
-    """Write and return the training snapshot: 27 inputs, five labels, split."""
-    frame = training_plan.training_frame(_view(spark, source))
+def training_set(spark: SparkSession, source: str, run_date: str | None = None) -> DataFrame:
+    """Write and return the training snapshot: 27 inputs, five labels, split.
+
+    With ``run_date``, only what had landed by that day counts.
+    """
+    frame = training_plan.training_frame(_view(spark, source, run_date))
     return training_plan.write_training_set(spark, frame, warehouse(spark, source))
 
 
@@ -643,49 +650,52 @@ def context_export(spark: SparkSession, source: str) -> DataFrame:
 
 def select_model_run(spark: SparkSession, source: str) -> DataFrame:
     """Per model name: pinned version 1, the champion and the latest version."""
-    from horizoncast.plans.models import select_model_runs
-    return select_model_runs(read_table(spark, source, "model_runs"))
+    return models.select_model_runs(read_table(spark, source, "model_runs"))
 
 
 # ------------------------------------------------------------------ models
 
-def _train(spark: SparkSession, source: str):
-    from horizoncast.plans import models
-    training = training_set(spark, source)
-    training_plan.check_training_rows(training)
-    return models.train_horizon_models(spark, training, warehouse(spark, source))
-
+def _storm_models(spark: SparkSession, source: str, run_date: str | None = None, params: dict | None = None) -> DataFrame:
+    """Registered runs of the five horizon models for the training set as it is now.
 
-def horizon_training(spark: SparkSession, source: str) -> DataFrame:
-    """Train, evaluate, save and register one storm classifier per horizon."""
-    return _train(spark, source).metrics
+    Models are trained when none was trained on these very rows with these settings.
+    """
+    root = warehouse(spark, source)
+    training = training_set(spark, source, run_date)
+    runs = models.model_runs(spark, root)
+    known = models.fingerprint(training.select("site_id", "date", *presets.MODEL_INPUTS, *presets.LABELS, "split"))
+    mine = runs.where((F.col("fingerprint") == known) & F.col("model_name").startswith("storm_h"))
+    if params is not None or mine.limit(1).count() == 0:
+        training_plan.check_training_rows(training)
+        snapshot = snapshot_manifest(spark, training_plan.training_spec().path(root))
+        version = models.train_horizon_models(spark, training, root, params=params, snapshot=snapshot).version
+        return models.model_runs(spark, root).where(F.col("version") == version)
+    latest = mine.agg(F.max("version")).first()[0]
+    return mine.where(F.col("version") == latest)
+
+
+def horizon_training(spark: SparkSession, source: str, params: dict | None = None) -> DataFrame:
+    """Train, evaluate, save and register one storm classifier per horizon.
+
+    Models that were trained on the same rows before are not trained again; ``params``
+    overrides settings of the boosted trees and always trains.
+    """
+    return models.run_metrics(_storm_models(spark, source, params=params))
 
 
 def top_feature_importance(spark: SparkSession, source: str) -> DataFrame:
-    """The twenty highest-gain inputs of each registered horizon model.
-
-    Uses the champion models of this source's registry, training them first
-    when none is registered yet.
-    """
-    from horizoncast.plans import models
-    from horizoncast.session import path_exists
-    root = warehouse(spark, source)
-    if not path_exists(spark, models.registry_path(root)):
-        _train(spark, source)
-    champions = models.load_champions(spark, root)
-    gains = [(h, c, g) for h, m in champions.items()
-             for c, g in models.feature_importance(m, presets.MODEL_INPUTS)]
+    """The twenty highest-gain inputs of each horizon model for the current training set."""
+    trained = models.load_models(_storm_models(spark, source))
+    gains = [(h, c, g) for h, m in trained.items() for c, g in models.feature_importance(m, presets.MODEL_INPUTS)]
     return models.top_importance(spark, gains)
 
 
-def daily_forecast(spark: SparkSession, source: str, run_date: str | None = None) -> DataFrame:
+def daily_forecast(spark: SparkSession, source: str, run_date: str | None = None, params: dict | None = None) -> DataFrame:
     """Refresh the tables, export context, score five horizons and publish them.
 
-    ``run_date`` bounds the landed files used (never the clock); by default all
-    landed files count.
+    ``run_date`` bounds the landed files used, for serving and for training alike (never the
+    clock); by default all landed files count.  ``params`` overrides settings of the boosted trees.
     """
-    from horizoncast.plans import models
-    from horizoncast.session import path_exists
     root = warehouse(spark, source)
     index_daily = index_refresh(spark, source, run_date)
     weather_daily = weather_refresh(spark, source, run_date)
@@ -694,10 +704,10 @@ def daily_forecast(spark: SparkSession, source: str, run_date: str | None = None
     forecast_plan.write_json_per_key(forecast_plan.context_documents(ctx), "site_id", "document",
                                      f"{root}/exports/context")
     serving = training_plan.serving_features(training_plan.index_weather_view(index_daily, weather_daily))
-    if not path_exists(spark, models.registry_path(root)):
-        _train(spark, source)
-    scored = models.score_horizons(serving.rows, models.load_champions(spark, root))
+    # The rows as they were scored stay on record; all five models read them from there.
+    rows = spark.read.parquet(write_report(serving.rows, root, "serving_rows"))
+    _report(spark, source, "skipped_series", serving.skipped)
+    trained = models.load_models(_storm_models(spark, source, run_date, params))
+    scored = spark.read.parquet(write_report(models.score_horizons(rows, trained), root, "scored_forecasts"))
     forecast_plan.publish_forecasts(spark, scored, root)
-    serving.skipped.write.mode("overwrite").parquet(f"{root}/exports/skipped_series")
-    out = scored.select("site_id", "timestamp", "horizon_days", "probability", "band")
-    return out
+    return scored.select("site_id", "timestamp", "horizon_days", "probability", "band")

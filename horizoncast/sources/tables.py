@@ -23,7 +23,6 @@ from horizoncast.operators.clean import latest_per_key
 from horizoncast.session import list_names, run_dir, write_text
 
 PERIOD = "period"
-FILES_PER_PERIOD = 8
 
 
 @dataclass(frozen=True)
@@ -69,21 +68,24 @@ def _with_period(df: DataFrame, spec: FeatureTable) -> DataFrame:
     return df.withColumn(PERIOD, F.date_format(F.col(spec.time), "yyyy-MM"))
 
 
+def snapshot_manifest(spark: SparkSession, path: str) -> str | None:
+    """The newest manifest of a table's path, which names the state it is in; None for a new table."""
+    numbers = [n for n in list_names(spark, f"{path}/manifests") if n.endswith(".json")]
+    return f"{path}/manifests/{max(numbers)}" if numbers else None
+
+
 def _periods(spark: SparkSession, path: str) -> dict[str, str]:
     """The folder of each period by the newest manifest; empty for a new table."""
-    numbers = [n for n in list_names(spark, f"{path}/manifests") if n.endswith(".json")]
-    if not numbers:
-        return {}
-    return json.loads(spark.read.text(f"{path}/manifests/{max(numbers)}", wholetext=True).first()[0])
+    manifest = snapshot_manifest(spark, path)
+    return json.loads(spark.read.text(manifest, wholetext=True).first()[0]) if manifest else {}
 
 
 def _add_snapshot(df: DataFrame, spec: FeatureTable, path: str, shared: Mapping[str, str]) -> None:
     """Write ``df`` to a new folder and a manifest of its periods and the ``shared`` ones."""
     spark = df.sparkSession
     folder = run_dir(spark, f"{path}/data", "write")
-    # At most FILES_PER_PERIOD files in each period, however many tasks write.
-    spread = F.pmod(F.hash(*spec.keys), F.lit(FILES_PER_PERIOD))
-    df.repartition(PERIOD, spread).write.partitionBy(PERIOD).parquet(folder)
+    # Dealt by period at run time: small periods share a task, one beyond the advisory partition size is split.
+    df.hint("rebalance", F.col(PERIOD)).write.partitionBy(PERIOD).parquet(folder)
     new = {n.split("=", 1)[1]: folder for n in list_names(spark, folder) if n.startswith(f"{PERIOD}=")}
     number = len(list_names(spark, f"{path}/manifests")) + 1
     write_text(spark, f"{path}/manifests/{number:08d}.json", json.dumps({**shared, **new}))

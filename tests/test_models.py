@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
-from horizoncast import presets
+from horizoncast import jobs, presets
 from horizoncast.operators.quality import ValidationError, between, validate_suite
 from horizoncast.plans import models
+from horizoncast.session import warehouse
 
 
 def _frame(spark, n=600, seed=3):
@@ -71,12 +73,47 @@ def test_saved_models_score_the_same(spark, trained):
 def test_registry_keeps_one_champion_per_name(spark, trained):
     root, frame, _ = trained
     models.train_horizon_models(spark, frame, root, horizons=[1, 2], params={"max_iter": 2})
-    runs = spark.read.parquet(models.registry_path(root))
+    runs = models.model_runs(spark, root)
     champs = runs.where(F.col("alias") == "champion").groupBy("model_name").count().collect()
     assert all(r["count"] == 1 for r in champs)
     assert runs.agg(F.max("version")).first()[0] == 2
 
 
+def test_runs_record_their_lineage(spark, trained):
+    root, frame, _ = trained
+    run = models.model_runs(spark, root).where("version = 1 and horizon_days = 1").first()
+    inputs = ["site_id", "date", *presets.MODEL_INPUTS, "label_h1", "label_h2", "split"]
+    assert run.fingerprint == models.fingerprint(frame.select(*inputs).repartition(3))
+    assert run.fingerprint != models.fingerprint(frame.select(*inputs).withColumn("kp1", F.col("kp1") + 1))
+    signature = spark.read.json(f"{run.path}/signature.json").collect()
+    assert [r.name for r in signature] == presets.MODEL_INPUTS
+
+
+def test_daily_forecast_by_run_date(spark, data_root, tmp_path):
+    """What lands after the run date changes nothing; series and exports add up."""
+    source, later = f"{data_root}/sf0.001", str(tmp_path / "later")
+    small = {"max_iter": 2}
+    for name, arrived, key in (("index_records", "landed_at", "file_id"), ("index_lines", "landed_at", "file_id"),
+                               ("weather_payloads", "fetched_at", "payload_id")):
+        rows = spark.read.parquet(f"{source}/{name}.parquet")
+        # Made up: everything arrives once more, long after the run.
+        again = rows.withColumn(arrived, F.col(arrived) + F.expr("interval 7300 days")).withColumn(key, F.col(key) + 10**12)
+        if name == "index_records":
+            again = again.withColumn("ap", F.lit(300))
+        rows.unionByName(again).write.parquet(f"{later}/{name}.parquet")
+    past = {tuple(r) for r in jobs.daily_forecast(spark, later, "2026-01-09", small).collect()}
+    assert past == {tuple(r) for r in jobs.daily_forecast(spark, source, params=small).collect()} and past
+    root = warehouse(spark, later)
+    sites = {r[0] for r in past}
+    assert len(past) == 5 * len(sites)
+    exported = spark.read.text(f"{root}/exports/forecasts").collect()
+    assert {r.site_id for r in exported} == sites
+    assert all(len(json.loads(r.value)) == 5 for r in exported)
+    skipped = {r.site_id for r in spark.read.parquet(f"{root}/reports/skipped_series/*").collect()}
+    every = {r.site_id for r in jobs.index_refresh(spark, later).select("site_id").distinct().collect()}
+    assert skipped | sites == every and not skipped & sites
+
+
 def test_validation_raises_when_asked(spark):
     df = spark.createDataFrame([(1.0,), (12.0,)], "kp1 double")
     report = validate_suite(df, [between("kp1", 0.0, 9.0)], table_name="t")
