@@ -24,6 +24,7 @@ from horizoncast.session import read_table, warehouse, write_report
 from horizoncast.sources import index_csv, payloads
 from horizoncast.sources.index_text import read_index_text as parse_index_text
 from horizoncast.sources.tables import snapshot_manifest
+from horizoncast.streaming.solar import ingest_solar_documents
 
 SITE = ["site_id"]
 
@@ -366,6 +367,13 @@ def live_solar_serving(spark: SparkSession, source: str) -> DataFrame:
     return rows
 
 
+def solar_feed_history(spark: SparkSession, source: str) -> DataFrame:
+    """All minute readings of the live feeds: the landed documents as a stream, folded into a lasting table."""
+    _tz(spark)
+    root = f"{warehouse(spark, source)}/solar_feed_history"
+    return ingest_solar_documents(spark, f"{source.rstrip('/')}/wind_feed_docs.parquet", root, f"{root}/checkpoint")
+
+
 # ----------------------------------------------------------------- weather
 
 def expand_interval_series(spark: SparkSession, source: str) -> DataFrame:

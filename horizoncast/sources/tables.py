@@ -117,33 +117,37 @@ def column_descriptions(spark: SparkSession, spec: FeatureTable, root: str) -> d
 
 
 def upsert(spark: SparkSession, spec: FeatureTable, root: str, batch: DataFrame,
-           order: Sequence[str] | None = None) -> str:
+           order: Sequence[str] | None = None, greatest: bool = False) -> str:
     """Insert or replace ``batch`` rows by primary key; idempotent.
 
     Without ``order`` a batch row replaces the stored row of its key, and the
     batch must hold at most one row per key.  With ``order`` (columns of the
     table) the row with the greatest order tuple wins among stored and batch rows,
-    so the result does not depend on how rows are split into batches.  Only the
-    periods present in the batch are read, merged and rewritten.
+    so the result does not depend on how rows are split into batches.  With ``greatest``
+    every column takes its greatest value by itself: columns that are structs led by what
+    orders them are merged independently.  Only the periods present in the batch are
+    read, merged and rewritten.
     """
     path = spec.path(root)
     batch = _with_period(conform(batch, spec), spec).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _upsert(spark, spec, path, batch, order)
+        return _upsert(spark, spec, path, batch, order, greatest)
     finally:
         batch.unpersist()
 
 
 def _upsert(spark: SparkSession, spec: FeatureTable, path: str, batch: DataFrame,
-            order: Sequence[str] | None) -> str:
+            order: Sequence[str] | None, greatest: bool) -> str:
     # The touched periods are months, bounded by the batch's time span.
     touched = {r[0] for r in batch.select(PERIOD).distinct().collect()}
     if not touched:
         return path
     folders = _periods(spark, path)
     stored = _with_period(_read_periods(spark, spec, {p: f for p, f in folders.items() if p in touched}), spec)
-    if order:
-        both = stored.select(*spec.names, PERIOD).unionByName(batch.select(*spec.names, PERIOD))
+    both = stored.select(*spec.names, PERIOD).unionByName(batch.select(*spec.names, PERIOD))
+    if greatest:
+        merged = both.groupBy(*spec.keys).agg(*[F.max(c).alias(c) for c in [*spec.names, PERIOD] if c not in spec.keys])
+    elif order:
         merged = latest_per_key(both, list(spec.keys), list(order),
                                 columns=[c for c in [*spec.names, PERIOD] if c not in spec.keys])
     else:
