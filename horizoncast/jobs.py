@@ -15,7 +15,7 @@ from horizoncast import presets
 from horizoncast import functions as fx
 from horizoncast.operators import clean, joins, metrics, quality, splits, timeseries
 from horizoncast.plans import index as index_plan
-from horizoncast.plans import models
+from horizoncast.plans import models, replay, reports
 from horizoncast.plans import solar as solar_plan
 from horizoncast.plans import training as training_plan
 from horizoncast.plans import weather as weather_plan
@@ -23,7 +23,7 @@ from horizoncast.plans import forecast as forecast_plan
 from horizoncast.session import read_table, warehouse, write_report
 from horizoncast.sources import index_csv, payloads
 from horizoncast.sources.index_text import read_index_text as parse_index_text
-from horizoncast.sources.tables import snapshot_manifest
+from horizoncast.sources.tables import read_feature_table, snapshot_manifest, write_feature_table
 from horizoncast.streaming.solar import ingest_solar_documents
 
 SITE = ["site_id"]
@@ -371,7 +371,8 @@ def solar_feed_history(spark: SparkSession, source: str) -> DataFrame:
     """All minute readings of the live feeds: the landed documents as a stream, folded into a lasting table."""
     _tz(spark)
     root = f"{warehouse(spark, source)}/solar_feed_history"
-    return ingest_solar_documents(spark, f"{source.rstrip('/')}/wind_feed_docs.parquet", root, f"{root}/checkpoint")
+    # A pattern, since a stream reads folders or patterns and the table may be a single file.
+    return ingest_solar_documents(spark, f"{source.rstrip('/')}/wind_feed_docs.parquet*", root, f"{root}/checkpoint")
 
 
 # ----------------------------------------------------------------- weather
@@ -661,6 +662,35 @@ def select_model_run(spark: SparkSession, source: str) -> DataFrame:
     return models.select_model_runs(read_table(spark, source, "model_runs"))
 
 
+def storm_warning_report(spark: SparkSession, source: str) -> DataFrame:
+    """Every storm of each series and how many days ahead stored forecasts warned of it."""
+    return reports.storm_warnings(_index_daily(spark, source), forecast_plan.forecast_history(_forecasts(spark, source)))
+
+
+def index_revision_report(spark: SparkSession, source: str) -> DataFrame:
+    """What every nowcast revision changed, per site and day, beside the definitive value."""
+    return reports.index_revisions(_lines(spark, source), _records(spark, source))
+
+
+def forecast_reliability(spark: SparkSession, source: str) -> DataFrame:
+    """Per horizon and risk band, the forecast probability against what happened."""
+    return reports.forecast_reliability(_hindcast(spark, source))
+
+
+def model_thresholds(spark: SparkSession, source: str) -> DataFrame:
+    """The best decision threshold of every registered run, recorded by the model's path."""
+    found = reports.model_thresholds(read_table(spark, source, "model_runs"), _hindcast(spark, source))
+    models.record_thresholds(found, warehouse(spark, source))
+    return found.drop("path")
+
+
+def retire_model_runs(spark: SparkSession, source: str) -> DataFrame:
+    """Which registered runs stay after retraining; the others are listed in a report, not deleted."""
+    runs = reports.retirements(read_table(spark, source, "model_runs"))
+    _report(spark, source, "retired_model_runs", runs.where("not keep"))
+    return runs
+
+
 # ------------------------------------------------------------------ models
 
 def _storm_models(spark: SparkSession, source: str, run_date: str | None = None, params: dict | None = None) -> DataFrame:
@@ -715,7 +745,34 @@ def daily_forecast(spark: SparkSession, source: str, run_date: str | None = None
     # The rows as they were scored stay on record; all five models read them from there.
     rows = spark.read.parquet(write_report(serving.rows, root, "serving_rows"))
     _report(spark, source, "skipped_series", serving.skipped)
-    trained = models.load_models(_storm_models(spark, source, run_date, params))
-    scored = spark.read.parquet(write_report(models.score_horizons(rows, trained), root, "scored_forecasts"))
+    runs = _storm_models(spark, source, run_date, params)
+    trained = models.load_models(runs)
+    decided = models.with_decisions(models.score_horizons(rows, trained), models.thresholds(runs, root))
+    scored = spark.read.parquet(write_report(decided, root, "scored_forecasts"))
     forecast_plan.publish_forecasts(spark, scored, root)
     return scored.select("site_id", "timestamp", "horizon_days", "probability", "band")
+
+
+def _served(spark: SparkSession, source: str) -> DataFrame:
+    """The rows that past daily runs served, written once for all who read them."""
+    rows = replay.served_rows(_records(spark, source), _lines(spark, source), read_table(spark, source, "weather_payloads"))
+    return spark.read.parquet(write_report(rows, warehouse(spark, source), "served_rows"))
+
+
+def daily_forecast_skill(spark: SparkSession, source: str, params: dict | None = None) -> DataFrame:
+    """Per horizon, the skill of the forecasts that all past daily runs would have published.
+
+    The forecasts are kept as the table ``replayed_forecasts``.
+    """
+    root = warehouse(spark, source)
+    trained = models.load_models(_storm_models(spark, source, params=params))
+    scored = models.score_horizons(_served(spark, source), trained, keys=["site_id", "date"])
+    write_feature_table(scored.select(*replay.REPLAYED_FORECASTS.names), replay.REPLAYED_FORECASTS, root)
+    training = read_feature_table(spark, training_plan.training_spec(), root, ["site_id", "date", "split"])
+    return replay.replay_skill(read_feature_table(spark, replay.REPLAYED_FORECASTS, root),
+                               replay.final_days(_records(spark, source), _lines(spark, source)), training)
+
+
+def serving_parity_report(spark: SparkSession, source: str) -> DataFrame:
+    """Per model input, how far served values differ from the training values of the same day."""
+    return replay.serving_parity(_served(spark, source), training_set(spark, source))
