@@ -8,6 +8,8 @@ working folder of the session (``spark.checkpoint.dir``), keyed by ``source``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -735,17 +737,20 @@ def daily_forecast(spark: SparkSession, source: str, run_date: str | None = None
     clock); by default all landed files count.  ``params`` overrides settings of the boosted trees.
     """
     root = warehouse(spark, source)
-    index_daily = index_refresh(spark, source, run_date)
-    weather_daily = weather_refresh(spark, source, run_date)
-    wx = weather_plan.site_weather(weather_daily)
-    ctx = forecast_plan.recent_context(index_daily, wx)
-    forecast_plan.write_json_per_key(forecast_plan.context_documents(ctx), "site_id", "document",
-                                     f"{root}/exports/context")
-    serving = training_plan.serving_features(training_plan.index_weather_view(index_daily, weather_daily))
-    # The rows as they were scored stay on record; all five models read them from there.
-    rows = spark.read.parquet(write_report(serving.rows, root, "serving_rows"))
-    _report(spark, source, "skipped_series", serving.skipped)
-    runs = _storm_models(spark, source, run_date, params)
+    with ThreadPoolExecutor(1) as pool:
+        # Training does not read the refreshed tables, and its many small jobs leave most cores idle.
+        training = pool.submit(_storm_models, spark, source, run_date, params)
+        index_daily = index_refresh(spark, source, run_date)
+        weather_daily = weather_refresh(spark, source, run_date)
+        wx = weather_plan.site_weather(weather_daily)
+        ctx = forecast_plan.recent_context(index_daily, wx)
+        forecast_plan.write_json_per_key(forecast_plan.context_documents(ctx), "site_id", "document",
+                                         f"{root}/exports/context")
+        serving = training_plan.serving_features(training_plan.index_weather_view(index_daily, weather_daily))
+        # The rows as they were scored stay on record; all five models read them from there.
+        rows = spark.read.parquet(write_report(serving.rows, root, "serving_rows"))
+        _report(spark, source, "skipped_series", serving.skipped)
+        runs = training.result()
     trained = models.load_models(runs)
     decided = models.with_decisions(models.score_horizons(rows, trained), models.thresholds(runs, root))
     scored = spark.read.parquet(write_report(decided, root, "scored_forecasts"))
