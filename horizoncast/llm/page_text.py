@@ -11,6 +11,7 @@ from __future__ import annotations
 import csv
 import html
 import re
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -19,44 +20,60 @@ from pyspark.sql import DataFrame, SparkSession
 from horizoncast.llm.rows import with_text_columns
 
 SKIPPED = "script style noscript template iframe svg math object canvas title button select textarea"
+# A tag ends at its ">", or where the next one starts; a quote that does not close is a character like others.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({'|'.join(SKIPPED.split())})\b[^>]*+>.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+>"
-    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+)>", re.I | re.S)
+    rf"<!--.*?(?:-->|\Z)|<({'|'.join(SKIPPED.split())})\b[^<>]*+>.*?(?:</\1\s*+>|\Z)|<[!?][^<>]*+>"
+    r"|<(/?)([a-z][^\s/<>]*+)((?:[^<>\"']|\"[^\"]{0,2000}+\"|'[^']{0,2000}+'|[\"'])*+)(?:>|(?=<)|\Z)", re.I | re.S)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark "
                    "meter picture q rp rt ruby s samp small source span strike strong sub sup time tt u var wbr".split())
 HOLDERS = frozenset("article aside blockquote body center details dialog div dl fieldset figure footer form header "
                     "main menu nav ol section table td tr ul".split())
-BOILERPLATE = frozenset("aside dialog footer form menu nav".split())
+BOILERPLATE = frozenset("aside dialog footer menu nav".split())
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 BOILERPLATE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
     "cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice notification pagination "
     "popup promo promoted related respond search share sharing sidebar signup social sponsor sponsored subscribe "
     "teaser toolbar widget".split())
+# Names with one of these tell how a page is laid out, not what an element holds: no-sidebar, comments-open.
+LAYOUT_WORDS = frozenset("no with without has is open closed enabled disabled single page wide left right on off".split())
 ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
 MAX_DEPTH = 5
 
 
 def _region(tag: str, attributes: str, outer: int) -> int:
-    """-1 within boilerplate, 1 within an article, 0 within neither."""
-    if outer < 0:
+    """-1 within boilerplate, 1 within an article, 0 within neither.
+
+    What the whole page stands in (body) says nothing about its parts.
+    """
+    if outer < 0 or tag in ("html", "body"):
         return outer
-    names = {w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", m.lower())} if "=" in attributes else set()
+    names: set[str] = set()
+    for name in " ".join(m.strip("\"'") for m in NAMES.findall(attributes)).lower().split() if "=" in attributes else ():
+        words = set(re.split(r"[^a-z]+", name))
+        if name in BOILERPLATE_NAMES or not words & LAYOUT_WORDS:
+            names |= words
     if tag in BOILERPLATE or names & BOILERPLATE_NAMES or tag == "header" and not outer:
         return -1
-    return 1 if tag in ("article", "main") or tag != "body" and names & ARTICLE_NAMES else outer
+    return 1 if tag in ("article", "main") or names & ARTICLE_NAMES else outer
 
 
 def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
-    """(text, words, words within links, region) of each block of a page, in order."""
+    """(text, words, words within links, region) of each block of a page, in order.
+
+    A form is boilerplate, unless it holds most of the page's words: some pages are one large form.
+    """
     blocks, parts, linked, in_link, at = [], [], 0, False, 0
-    holders: list[tuple[str, int]] = []
+    holders: list[tuple[str, int, int]] = [("", 0, -1)]  # tag, region, and the outermost form around it
+    inside: Counter = Counter()
+    forms: list[int] = []
 
     def close() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append((text, text.count(" ") + 1, linked, holders[-1][1] if holders else 0))
+            blocks.append((text, text.count(" ") + 1, linked, holders[-1][1]))
+            forms.append(holders[-1][2])
         parts.clear()
         linked = 0
 
@@ -81,13 +98,21 @@ def text_blocks(page: str) -> list[tuple[str, int, int, int]]:
         close()
         if tag in HOLDERS:
             if not m[2]:
-                holders.append((tag, _region(tag, m[4], holders[-1][1] if holders else 0)))
-            elif any(t == tag for t, _ in holders):
-                while holders.pop()[0] != tag:
-                    pass
+                form = m.start() if tag == "form" and holders[-1][2] < 0 else holders[-1][2]
+                holders.append((tag, _region(tag, m[4], holders[-1][1]), form))
+                inside[tag] += 1
+            elif inside[tag]:
+                closed = ""
+                while closed != tag:
+                    closed = holders.pop()[0]
+                    inside[closed] -= 1
     add(page[at:])
     close()
-    return blocks
+    sizes: Counter = Counter()
+    for form, block in zip(forms, blocks):
+        sizes[form] += block[1]
+    small = {form for form, size in sizes.items() if form >= 0 and 2 * size <= sizes.total()}
+    return [(*b[:3], -1) if form in small else b for form, b in zip(forms, blocks)]
 
 
 def _longest_before(own: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -217,6 +218,28 @@ def test_page_text_without_article_element():
     assert page_text.main_text(f"<p>{long[0]}</p>", tree) == long[0]
 
 
+@pytest.mark.parametrize("start, end", [('<body class="single-post no-sidebar comments-open">', "</body>"),
+                                        ('<body><div class="main with-sidebar">', "</div></body>"),
+                                        ('<body><form id="aspnetForm">', "</form></body>")])
+def test_page_text_within_page_wide_elements(start, end):
+    """What the whole page stands in hides nothing; real sidebars and forms still go."""
+    text = ["New tram line", "The new line connects the station with the hospital and the university, and takes eleven minutes from end to end.",
+            "Trams leave every ten minutes during the day and every half an hour at night, also on Sundays and on public holidays."]
+    page = (f'{start}<div class="sidebar-left"><p>Read also our other pages about trains</p></div><h1>{text[0]}</h1><p>{text[1]}</p>'
+            f"<p>{text[2]}</p>{end}<form><p>Your name here</p></form>")
+    assert page_text.main_text(page, page_text.train_block_tree()).split("\n") == text
+
+
+@pytest.mark.parametrize("piece", ["<a x ", "<div>", '<a x="', "<script ", "<! ", "<p '", "</div"])
+def test_page_text_of_broken_markup_takes_linear_time(piece):
+    tree, took = page_text.train_block_tree(), []
+    for size in (100_000, 800_000):
+        start = time.process_time()
+        page_text.main_text(piece * (size // len(piece)), tree)
+        took.append(time.process_time() - start)
+    assert took[1] < 24 * took[0] + 0.5
+
+
 def test_odd_rows_and_empty_tables(spark, odd):
     model = language.fit([b"one two three", b"eins zwei drei"] * 5, ["en", "de"] * 5)
     items = spark.createDataFrame([(1, _text(1, 20))], "item_id long, text string")
@@ -228,6 +251,7 @@ def test_odd_rows_and_empty_tables(spark, odd):
         assert personal.find_personal_data(docs).count() == n
         assert personal.redact(docs).columns == docs.columns
         assert quality.judge_quality(docs).count() == n
+        assert page_text.extract_main_text(docs, "text").where("doc_id is null or doc_id < 0").count() == (1 if n else 0)
         assert repeats.remove_repeats(docs).count() == n
         assert katz.score_texts(docs, docs).agg(F.sum("n_tokens")).first()[0] == (30_197 if n else None) or n
     found = {r.doc_id: r.lang_pred for r in language.identify_language(odd, model).collect()}
