@@ -36,7 +36,7 @@ BOILERPLATE_NAMES = frozenset(
     "popup promo promoted related respond search share sharing sidebar signup social sponsor sponsored subscribe "
     "teaser toolbar widget".split())
 # Names with one of these tell how a page is laid out, not what an element holds: no-sidebar, comments-open.
-LAYOUT_WORDS = frozenset("no with without has is open closed enabled disabled single page wide left right on off".split())
+LAYOUT_WORDS = frozenset("no with without has is open closed enabled disabled".split())
 ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
 MAX_DEPTH = 5
 
