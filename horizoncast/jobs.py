@@ -22,7 +22,7 @@ from horizoncast.plans import solar as solar_plan
 from horizoncast.plans import training as training_plan
 from horizoncast.plans import weather as weather_plan
 from horizoncast.plans import forecast as forecast_plan
-from horizoncast.session import read_table, warehouse, write_report
+from horizoncast.session import read_table, run_dir, warehouse, write_report
 from horizoncast.sources import index_csv, payloads
 from horizoncast.sources.index_text import read_index_text as parse_index_text
 from horizoncast.sources.tables import read_feature_table, snapshot_manifest, write_feature_table
@@ -588,7 +588,7 @@ def upsert_predictions(spark: SparkSession, source: str) -> DataFrame:
     not matter; re-running applies the same rows again and changes nothing.
     """
     fc = _forecasts(spark, source)
-    root = f"{warehouse(spark, source)}/upsert_predictions"
+    root = run_dir(spark, f"{warehouse(spark, source)}/upsert_predictions", "history")  # this run's rows alone
     secs = F.unix_seconds("written_at")
     lo, hi = fc.agg(F.min(secs), F.max(secs)).first()
     if lo is None:

@@ -59,7 +59,7 @@ def validate_suite(df: DataFrame, rules: Sequence[Rule], *, table_name: str,
     (case-insensitive).  With ``on_fail='raise'`` a failing rule raises
     ``ValidationError``; by default failures are only reported.
     """
-    present = {c.lower() for c in df.columns}
+    present = {c.lower(): t for c, t in df.dtypes}
     aggs = [F.count(F.lit(1)).alias("n_rows")]
     entries = []
     for i, r in enumerate(rules):
@@ -71,7 +71,7 @@ def validate_suite(df: DataFrame, rules: Sequence[Rule], *, table_name: str,
                 n_bad = F.col("n_rows")
         else:
             c = F.col(r.column)
-            miss = is_missing(c) if dict(df.dtypes)[r.column] in ("double", "float") else c.isNull()
+            miss = is_missing(c) if present[r.column.lower()] in ("double", "float") else c.isNull()
             aggs.append(F.count_if(miss).alias(f"_null{i}"))
             if r.kind == "not_null":
                 aggs.append(F.count_if(c.isNull()).alias(f"_bad{i}"))

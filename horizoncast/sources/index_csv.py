@@ -55,11 +55,12 @@ def missing_required(header: Sequence[str], required: Sequence[str] = REQUIRED)
 def read_index_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read archive CSV files under the explicit schema, ignoring leading blanks.
 
-    Raises ``ValueError`` naming absent required columns.  Empty cells are null.
-    Result columns use the lower-case storage names.
+    Raises ``ValueError`` naming the required columns that the header of any file lacks.
+    Empty cells are null.  Result columns use the lower-case storage names.
     """
-    header = spark.read.option("header", True).option("ignoreLeadingWhiteSpace", True).csv(path).columns
-    absent = missing_required(header)
+    # Header lines are those that start with a name.  The files of a delivery share a few distinct ones.
+    headers = spark.read.text(path).where(F.col("value").rlike('^[ \\t"]*[A-Za-z]')).distinct().collect()
+    absent = sorted({c for h in headers for c in missing_required(h.value.replace('"', "").split(","))})
     if absent:
         raise ValueError(f"index CSV at {path} lacks required columns: {', '.join(absent)}")
     df = (spark.read.schema(csv_schema())

@@ -9,8 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from horizoncast import functions as fx
+from horizoncast import presets
 from horizoncast.operators import clean, metrics, splits, timeseries
 from horizoncast.operators.joins import point_in_time_join
+from horizoncast.operators.quality import between, validate_suite
+from horizoncast.sources import index_csv
+from horizoncast.sources.index_text import read_index_text
 
 
 def _series(spark, values, col="v"):
@@ -201,3 +205,22 @@ def test_read_index_csv_names_absent_columns(spark):
     with pytest.raises(ValueError) as err:
         read_index_csv(spark, folder)
     assert "Kp1" in str(err.value) and "ap8" in str(err.value)
+
+
+def test_every_file_header_is_checked(spark, tmp_path):
+    good = ",".join(presets.INDEX_CSV_HEADER)
+    (tmp_path / "a.csv").write_text(f"{good}\n")
+    assert index_csv.read_index_csv(spark, str(tmp_path)).count() == 0
+    (tmp_path / "b.csv").write_text(good.replace(",Kp3", "").replace(",Ap", "") + "\n")
+    with pytest.raises(ValueError, match="Ap.*Kp3|Kp3.*Ap"):
+        index_csv.read_index_csv(spark, str(tmp_path))
+
+
+def test_rules_find_columns_in_any_case(spark):
+    report = validate_suite(spark.createDataFrame([(12.0,)], "KP1 double"), [between("kp1", 0.0, 9.0)], table_name="t")
+    assert report.first().n_unexpected == 1
+
+
+def test_rejected_lines_keep_their_text(spark):
+    lines = spark.createDataFrame([(1, 1, 1, None, "2025 01 cut short")], "file_id long, line_no int, site_id long, landed_at timestamp, line string")
+    assert read_index_text(lines)[1].first().line == "2025 01 cut short"
