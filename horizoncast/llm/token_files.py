@@ -19,27 +19,57 @@ from pyspark.sql import functions as F
 
 from horizoncast.llm.bpe import read_description
 from horizoncast.llm.rows import documents, with_text_columns
-from horizoncast.llm.units import worker_codes
+from horizoncast.llm.units import ragged, worker_codes
 from horizoncast.session import run_dir, shared_dir
 
 END_ID = 2
 ROWS_PER_INDEX = 1000
+UNITS_AT_ONCE = 10_000
 
 
 def _library_encoder(description: str):
+    """Encodes lists of units with the tokenizers library: many joined to one text, which is then cut by token length.
+
+    Only units that start with a blank and end in another character are joined: no token crosses from one into the
+    next.  Should a token still do so, that text's units are encoded one by one.
+    """
     import os
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already uses every core
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(description)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids: list[list[int]] = []
-        for at in range(0, len(texts), 20_000):  # the library's results are large
-            ids += [e.ids for e in tokenizer.encode_batch_fast(texts[at:at + 20_000], add_special_tokens=False)]
+    lengths = np.zeros(max(tokenizer.get_vocab().values()) + 1, np.int64)
+    for token, number in tokenizer.get_vocab(with_added_tokens=False).items():
+        lengths[number] = len(token)  # one character stands for one byte
+    for number, token in tokenizer.get_added_tokens_decoder().items():
+        lengths[number] = len(token.content.encode())
+
+    def one_by_one(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return sizes, np.fromiter(chain.from_iterable(ids), np.int64, sizes.sum())
+
+    def joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = np.array(tokenizer.encode_batch_fast(["".join(texts)], add_special_tokens=False)[0].ids, np.int64)
+        ends = np.cumsum(np.fromiter((len(t.encode()) for t in texts), np.int64, len(texts)))
+        token_ends = np.cumsum(lengths[ids])
+        last = np.searchsorted(token_ends, ends)
+        if last[-1] >= len(ids) or (token_ends[last] != ends).any():
+            return one_by_one(texts)
+        return np.diff(last, prepend=-1), ids
+
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        plain = np.fromiter((t[:1] == " " and not t[-1].isspace() for t in texts), bool, len(texts))
+        sizes, starts, ids, count = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64), [], 0
+        for rows, how in ((np.flatnonzero(plain), joined), (np.flatnonzero(~plain), one_by_one)):
+            for at in range(0, len(rows), UNITS_AT_ONCE):
+                part = rows[at:at + UNITS_AT_ONCE]
+                sizes[part], found = how([texts[i] for i in part])
+                starts[part] = count + np.cumsum(sizes[part]) - sizes[part]
+                ids.append(found)
+                count += len(found)
+        return sizes, ragged(np.concatenate([np.empty(0, np.int64), *ids]), starts, sizes)
     return encode
 
 
