@@ -13,6 +13,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from horizoncast.session import run_dir, shared_dir
 END_ID = 2
 ROWS_PER_INDEX = 1000
 UNITS_AT_ONCE = 10_000
+PLAIN_UNIT = r"(?s)^ .*[^\s\p{Z}\x0b\x1c-\x1f\x{85}]\z"  # a blank first, no white space last
 
 
 def _library_encoder(description: str):
@@ -52,7 +54,7 @@ def _library_encoder(description: str):
 
     def joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = np.array(tokenizer.encode_batch_fast(["".join(texts)], add_special_tokens=False)[0].ids, np.int64)
-        ends = np.cumsum(np.fromiter((len(t.encode()) for t in texts), np.int64, len(texts)))
+        ends = np.cumsum(pc.binary_length(pa.array(texts, pa.string())).to_numpy().astype(np.int64))
         token_ends = np.cumsum(lengths[ids])
         last = np.searchsorted(token_ends, ends)
         if last[-1] >= len(ids) or (token_ends[last] != ends).any():
@@ -60,7 +62,7 @@ def _library_encoder(description: str):
         return np.diff(last, prepend=-1), ids
 
     def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        plain = np.fromiter((t[:1] == " " and not t[-1].isspace() for t in texts), bool, len(texts))
+        plain = pc.match_substring_regex(pa.array(texts, pa.large_string()), PLAIN_UNIT).to_numpy(zero_copy_only=False)
         sizes, starts, ids, count = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64), [], 0
         for rows, how in ((np.flatnonzero(plain), joined), (np.flatnonzero(~plain), one_by_one)):
             for at in range(0, len(rows), UNITS_AT_ONCE):
