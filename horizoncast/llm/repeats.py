@@ -1,10 +1,10 @@
 """Removal of repeated passages: every byte of a 100-byte string that also starts earlier.
 
-Positions whose next 100 bytes are equal stand together in suffix order, and all but the
-first of them are repeats.  Since only equality matters, each position is named by a
-64-bit hash of those bytes instead of by its sorted rank.  Two equal 100-byte strings
-hold the same anchor, the 32-byte piece with the least hash, so only positions whose
-anchor occurs more than once are named and compared.
+A 100-byte string is keyed by its anchor, the least hash among its 32-byte pieces.
+Neighbouring strings mostly share their anchor, so a text falls into runs of positions,
+about one per 35 bytes.  Where a whole run occurs again, all its strings repeat, and only
+the run is compared.  Strings are compared one by one only in the first of several
+different runs with one anchor, which is where a repeated passage begins or ends.
 """
 
 from __future__ import annotations
@@ -53,53 +53,74 @@ def window_anchors(text: bytes, length: int = LENGTH) -> np.ndarray:
     return _least_ahead(_hashes(text, PIECE), length - PIECE + 1)
 
 
-def anchors(text: bytes, length: int = LENGTH) -> np.ndarray:
-    """The hash of every piece that is the anchor of some position, once for each place."""
-    least, width = window_anchors(text, length), length - PIECE + 1
-    if not len(least):
-        return np.empty(0, np.int64)
-    edge = np.full(width - 1, np.iinfo(np.uint64).max)
-    pieces = _hashes(text, PIECE)
-    return pieces[~_least_ahead(np.concatenate([edge, ~least, edge]), width) == pieces].view(np.int64)
+def _runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of positions with one anchor: start, size, anchor, hash of all their strings, and ``loops``.
 
-
-def _windows(length: int):
+    ``loops`` tells that the anchor stands in the run more than once, so that strings
+    within the run may equal each other.
+    """
+    if len(text) < length:
+        return (*[np.empty(0, np.int64)] * 4, np.empty(0, bool))
+    least, names = window_anchors(text, length), _hashes(text, length)
+    same = least[1:] == least[:-1]
+    starts = np.flatnonzero(np.concatenate([[True], ~same]))
+    sizes = np.diff(starts, append=len(least))
+    passed = np.concatenate([[False], same & (_hashes(text, PIECE)[:len(same)] == least[:-1])])
+    weights = 2 * (np.arange(len(least)) - np.repeat(starts, sizes)) + 1
+    content = np.add.reduceat(names * weights.astype(np.uint64), starts)
+    return starts, sizes, least[starts].view(np.int64), content.view(np.int64), np.logical_or.reduceat(passed, starts)
+
+
+def _strings(length: int):
+    """Rows (key, start, name) for each position in the ranges of a text, ``name`` a hash of its string."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, text, repeated in zip(*(batch.column(i) for i in range(3))):
-                text = text.as_py()
-                starts = np.flatnonzero(np.isin(window_anchors(text, length).view(np.int64), repeated.values.to_numpy()))
-                names = _hashes(text, length)[starts].view(np.int64)
+            for key, text, first, size in zip(*(batch.column(i) for i in range(4))):
+                first, size = first.values.to_numpy(), size.values.to_numpy()
+                starts = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+                names = _hashes(text.as_py(), length)[starts].view(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(starts), key.type), pa.array(starts, pa.int64()),
                                                   pa.array(names)], names=["key", "start", "name"])
     return run
 
 
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Rows (key, starts): where in each text a string of ``length`` bytes starts that also starts earlier.
+    """Rows (key, starts, sizes): ranges of positions where a string of ``length`` bytes starts that also starts earlier.
 
     ``docs`` has an orderable ``key``, unique up to copies of a row, and a binary ``text``.
     """
-    found = stored(with_text_columns(docs, lambda texts: [[anchors(t or b"", length) for t in texts]], "anchors array<bigint>",
-                                     keep=["key"]).select("key", F.explode("anchors").alias("anchor")), "anchors")
-    shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
-    repeated = found.join(shared, "anchor").groupBy("key").agg(F.collect_set("anchor").alias("repeated"))
+    fields = ["start", "size", "anchor", "content", "loops"]
+    kinds = ["bigint"] * 4 + ["boolean"]
+    runs = with_text_columns(docs, lambda texts: list(zip(*(_runs(t or b"", length) for t in texts))),
+                             ", ".join(f"{f} array<{k}>" for f, k in zip(fields, kinds)), keep=["key"])
+    runs = stored(runs.select("key", F.inline(F.arrays_zip(*fields))), "runs")
+    contents = stored(runs.groupBy("anchor", "content").agg(
+        F.min(F.struct("key", "start", "size")).alias("first"), F.count("*").alias("n"), F.max("loops").alias("loops")), "contents")
+    copies = (runs.join(contents.where("n > 1").select("anchor", "content", "first"), ["anchor", "content"])
+              .where(F.struct("key", "start") > F.struct("first.key", "first.start")).select("key", "start", "size"))
+    copies = stored(copies, "copies")
+
+    unlike = contents.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops")
+    ranges = contents.select("anchor", "first.*").join(unlike, "anchor", "left_semi").groupBy("key").agg(
+        F.collect_list(F.struct("start", "size")).alias("ranges"))
     named = docs.select("key", F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("name")).schema
-    windows = stored(docs.join(repeated, "key").select("key", "text", "repeated")
-                     .mapInArrow(_windows(length), named), "windows")
-    first = windows.groupBy("name").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return (windows.join(first, "name").where(F.struct("key", "start") > F.col("first"))
-            .groupBy("key").agg(F.array_sort(F.collect_set("start")).alias("starts")))
+    strings = stored(docs.join(ranges, "key").select("key", "text", "ranges.start", "ranges.size")
+                     .mapInArrow(_strings(length), named), "strings")
+    first = strings.groupBy("name").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    single = (strings.join(first, "name").where(F.struct("key", "start") > F.col("first"))
+              .select("key", "start", F.lit(1).cast("long").alias("size")))
+    found = copies.union(single).groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "size"))).alias("ranges"))
+    return stored(found.select("key", F.col("ranges.start").alias("starts"), F.col("ranges.size").alias("sizes")), "repeats")
 
 
-def _kept(text: bytes, starts: list[int], length: int) -> tuple[bytes, int]:
+def _kept(text: bytes, starts: list[int], sizes: list[int], length: int) -> tuple[bytes, int]:
     """The text without the bytes that the repeated strings cover, and the number of removed runs."""
     kept, runs, end = [], 0, 0
-    for start in starts:
+    for start, size in zip(starts, sizes):
         if start > end or not runs:
             kept.append(text[end:start])
             runs += 1
-        end = start + length
+        end = start + size - 1 + length
     return b"".join([*kept, text[end:]]), runs
 
 
@@ -112,14 +133,14 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     body = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
     keyed = docs.select(F.struct(F.col(doc_id).alias("id"), F.xxhash64(body).alias("hash")).alias("key"), body.alias("text"))
-    joined = keyed.join(repeated_starts(keyed, length), "key", "left").select(F.col("key.id").alias(doc_id), "text", "starts")
+    joined = keyed.join(repeated_starts(keyed, length), "key", "left").select(F.col("key.id").alias(doc_id), "text", "starts", "sizes")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            parts = [_kept(t, s or [], length) for t, s in zip(texts, batch.column(2).to_pylist())]
-            sizes = [len(t) for t in texts]
-            columns = [sizes, [n - len(k) for n, (k, _) in zip(sizes, parts)], [r for _, r in parts]]
+            ranges = (batch.column(i).to_pylist() for i in (2, 3))
+            parts = [_kept(t, starts or [], sizes or [], length) for t, starts, sizes in zip(texts, *ranges)]
+            columns = [[len(t) for t in texts], [len(t) - len(k) for t, (k, _) in zip(texts, parts)], [r for _, r in parts]]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, pa.int64()) for c in columns), pa.array([k for k, _ in parts], pa.binary())],
                 names=[doc_id, "n_bytes", "n_removed", "n_spans", "kept"])

@@ -16,6 +16,7 @@ from horizoncast.session import run_dir, shared_dir
 
 
 CHUNK_BYTES = 4 << 20
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -55,11 +56,17 @@ def with_text_columns(docs: DataFrame, compute: Callable[[list[bytes | None]], S
 def stored(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once to a new folder of the cluster's shared storage, and read back.
 
-    This cuts the lineage: later jobs read the files, also after executors are lost.
+    This cuts the lineage: later jobs read the files, also after executors are lost.  The
+    shuffle files behind them are no longer needed and go at once.
     """
     spark = df.sparkSession
     path = run_dir(spark, f"{shared_dir(spark)}/llm", label)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

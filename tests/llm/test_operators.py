@@ -148,7 +148,12 @@ def test_abstaining_labelers_do_not_outvote_the_others():
 
 def test_repeats_equal_brute_force(spark):
     passage = _text(3, 60)
-    rows = [(1, "start " + passage), (2, passage[20:] + " end"), (3, "ab" * 150), (4, None), (5, "é" * 80), (6, "short")]
+    rows = [(1, "start " + passage), (2, passage[20:] + " end"), (3, "ab" * 150), (4, None), (5, "é" * 80), (6, "short"),
+            (7, "b" + "ab" * 90), (8, "start " + passage), (9, passage[:150] + "-" + passage[151:])]
+    rng = random.Random(5)
+    for i in range(10, 60):  # passages of few letters, cut and joined anywhere, also repeated within one text
+        cuts = [rng.randrange(250) for _ in range(6)]
+        rows.append((i, "".join(passage[c:c + rng.randrange(20, 190)] + "xy" * rng.choice([0, 0, 70]) for c in cuts)))
     found = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     seen = set()
     for doc_id, text in rows:
@@ -158,6 +163,7 @@ def test_repeats_equal_brute_force(spark):
                 hit.update(range(i, i + 100))
             seen.add(data[i:i + 100])
         assert found[doc_id].kept == bytes(b for i, b in enumerate(data) if i not in hit)
+        assert found[doc_id].n_spans == sum(i - 1 not in hit for i in hit)
 
 
 def test_katz_contexts_sum_to_one(spark):
