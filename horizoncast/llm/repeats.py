@@ -9,17 +9,20 @@ different runs with one anchor, which is where a repeated passage begins or ends
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horizoncast.llm.rows import documents, stored, with_text_columns
+from horizoncast.llm.rows import documents, stored
 
 LENGTH = 100
 PIECE = 32
+GROUP = 1 << 20  # positions handled at once
 MIXERS = [np.uint64(m) for m in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)]
 
 
@@ -46,71 +49,133 @@ def _least_ahead(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def window_anchors(text: bytes, length: int = LENGTH) -> np.ndarray:
-    """For each position with ``length`` bytes ahead, the least piece hash among them."""
-    if len(text) < length:
-        return np.empty(0, np.uint64)
-    return _least_ahead(_hashes(text, PIECE), length - PIECE + 1)
+def _runs(texts: list[bytes], length: int) -> list[np.ndarray]:
+    """Runs of positions with one anchor: text number, start, size, anchor, hash of all strings, and whether it loops.
 
-
-def _runs(text: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """Runs of positions with one anchor: start, size, anchor, hash of all their strings, and ``loops``.
-
-    ``loops`` tells that the anchor stands in the run more than once, so that strings
-    within the run may equal each other.
+    The texts have ``length`` bytes at least.  A run loops if its anchor stands in it more
+    than once, so that strings within the run may equal each other.
     """
-    if len(text) < length:
-        return (*[np.empty(0, np.int64)] * 4, np.empty(0, bool))
-    least, names = window_anchors(text, length), _hashes(text, length)
-    same = least[1:] == least[:-1]
-    starts = np.flatnonzero(np.concatenate([[True], ~same]))
+    data = b"".join(texts)
+    ends = np.cumsum([len(t) for t in texts])
+    begins = np.concatenate([[0], ends[:-1]])
+    pieces, names = _hashes(data, PIECE), _hashes(data, length)
+    least = _least_ahead(pieces, length - PIECE + 1)
+    edge = np.concatenate([[True], least[1:] != least[:-1]])
+    edge[begins] = edge[ends[:-1] - length + 1] = True  # from there on, strings would cross the text's end
+    starts = np.flatnonzero(edge)
     sizes = np.diff(starts, append=len(least))
-    passed = np.concatenate([[False], same & (_hashes(text, PIECE)[:len(same)] == least[:-1])])
+    passed = ~edge & np.concatenate([[False], pieces[:len(least) - 1] == least[:-1]])
     weights = 2 * (np.arange(len(least)) - np.repeat(starts, sizes)) + 1
     content = np.add.reduceat(names * weights.astype(np.uint64), starts)
-    return starts, sizes, least[starts].view(np.int64), content.view(np.int64), np.logical_or.reduceat(passed, starts)
+    text = np.searchsorted(begins, starts, "right") - 1
+    columns = text, starts - begins[text], sizes, least[starts].view(np.int64), content.view(np.int64), np.logical_or.reduceat(passed, starts)
+    within = starts + length <= ends[text]
+    return [c[within] for c in columns]
+
+
+def _groups(rows: Iterator[tuple], size: Callable[[tuple], int]) -> Iterator[list[tuple]]:
+    """Rows in lists of about ``GROUP`` positions, to bound memory."""
+    group, held = [], 0
+    for row in rows:
+        group.append(row)
+        held += size(row)
+        if held >= GROUP:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    return (row for batch in batches for row in zip(*(c.to_pylist() if pa.types.is_primitive(c.type) else (v.as_py() for v in c)
+                                                      for c in batch.columns)))
 
-def _strings(length: int):
-    """Rows (key, start, name) for each position in the ranges of a text, ``name`` a hash of its string."""
+
+def _find_runs(length: int, bits: int):
+    """From rows (doc, text) to one row per run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, text, first, size in zip(*(batch.column(i) for i in range(4))):
-                first, size = first.values.to_numpy(), size.values.to_numpy()
-                starts = np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
-                names = _hashes(text.as_py(), length)[starts].view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(starts), key.type), pa.array(starts, pa.int64()),
-                                                  pa.array(names)], names=["key", "start", "name"])
+        for group in _groups(_rows(batches), lambda row: len(row[1])):
+            docs, texts = zip(*group)
+            text, start, *columns = _runs(texts, length)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in ((np.array(docs)[text] << bits) + start, *columns)],
+                                             names=["place", "size", "anchor", "content", "loops"])
+    return run
+
+
+def _firsts(names: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each distinct name with its least place, and all other places; a place given twice counts once."""
+    order = np.lexsort((places, names))
+    names, places = names[order], places[order]
+    once = np.concatenate([[True], (names[1:] != names[:-1]) | (places[1:] != places[:-1])])[:len(names)]
+    names, places = names[once], places[once]
+    new = np.concatenate([[True], names[1:] != names[:-1]])[:len(names)]
+    return names[new], places[new], places[~new]
+
+
+def _name_strings(length: int, bits: int, buckets: int):
+    """From rows (doc, text, places, sizes) to the strings at these places, dealt into buckets by their hash.
+
+    Of equal strings only the first goes to its bucket; the others are known as repeats.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(_rows(batches), lambda row: sum(row[3])):
+            names, places = [], []
+            for doc, text, first, size in group:
+                first, size = np.array(first), np.array(size)
+                places.append(np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum()))
+                names.append(_hashes(text, length)[places[-1] - (doc << bits)])
+            names, places, repeats = _firsts(np.concatenate(names), np.concatenate(places))
+            bucket = (names % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            found, cuts = np.unique(bucket[order], return_index=True)
+            parts = [[*map(list, np.split(c[order], cuts[1:]))] for c in (names.view(np.int64), places)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found), *(pa.array(p, pa.list_(pa.int64())) for p in (*parts, [repeats, *[[]] * (len(found) - 1)]))],
+                names=["bucket", "names", "places", "repeats"])
     return run
 
 
+def _repeats_of_bucket(rows: pd.DataFrame) -> pd.DataFrame:
+    found = _firsts(np.concatenate([*rows.names]), np.concatenate([*rows.places]))[2]
+    return pd.DataFrame({"place": np.concatenate([found, *rows.repeats]).astype(np.int64)})
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Rows (key, doc): the distinct keys numbered in their order."""
+    ordered = stored(docs.select("key").distinct().sort("key").withColumn("at", F.monotonically_increasing_id()), "order")
+    part = F.shiftright("at", 33)
+    sizes = dict(ordered.groupBy(part.cast("int")).count().collect())  # one number per partition
+    before = [0, *accumulate(sizes.get(i, 0) for i in range(max(sizes, default=0) + 1))]
+    return ordered.select("key", (F.get(F.lit(before).cast("array<bigint>"), part.cast("int")) + F.col("at") % (1 << 33)).alias("doc"))
+
+
 def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Rows (key, starts, sizes): ranges of positions where a string of ``length`` bytes starts that also starts earlier.
 
     ``docs`` has an orderable ``key``, unique up to copies of a row, and a binary ``text``.
+    A place is one number, the document's followed by the position in ``bits`` bits.
     """
-    fields = ["start", "size", "anchor", "content", "loops"]
-    kinds = ["bigint"] * 4 + ["boolean"]
-    runs = with_text_columns(docs, lambda texts: list(zip(*(_runs(t or b"", length) for t in texts))),
-                             ", ".join(f"{f} array<{k}>" for f, k in zip(fields, kinds)), keep=["key"])
-    runs = stored(runs.select("key", F.inline(F.arrays_zip(*fields))), "runs")
+    numbers = _numbered(docs)
+    bits = (docs.agg(F.max(F.octet_length("text"))).first()[0] or 0).bit_length()
+    texts = docs.where(F.octet_length("text") >= length).join(numbers, "key").select("doc", "text")
+    runs = stored(texts.mapInArrow(_find_runs(length, bits), "place bigint, size bigint, anchor bigint, content bigint, loops boolean"), "runs")
     contents = stored(runs.groupBy("anchor", "content").agg(
-        F.min(F.struct("key", "start", "size")).alias("first"), F.count("*").alias("n"), F.max("loops").alias("loops")), "contents")
-    copies = (runs.join(contents.where("n > 1").select("anchor", "content", "first"), ["anchor", "content"])
-              .where(F.struct("key", "start") > F.struct("first.key", "first.start")).select("key", "start", "size"))
-    copies = stored(copies, "copies")
+        F.min("place").alias("first"), F.min("size").alias("size"), F.count("*").alias("n"), F.max("loops").alias("loops")), "contents")
+    again = contents.where("n > 1").select("anchor", "content", "first")
+    copies = stored(runs.drop("loops").join(again, ["anchor", "content"]).where("place > first").select("place", "size"), "copies")
 
     unlike = contents.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops")
-    ranges = contents.select("anchor", "first.*").join(unlike, "anchor", "left_semi").groupBy("key").agg(
-        F.collect_list(F.struct("start", "size")).alias("ranges"))
-    named = docs.select("key", F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("name")).schema
-    strings = stored(docs.join(ranges, "key").select("key", "text", "ranges.start", "ranges.size")
-                     .mapInArrow(_strings(length), named), "strings")
-    first = strings.groupBy("name").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    single = (strings.join(first, "name").where(F.struct("key", "start") > F.col("first"))
-              .select("key", "start", F.lit(1).cast("long").alias("size")))
-    found = copies.union(single).groupBy("key").agg(F.array_sort(F.collect_set(F.struct("start", "size"))).alias("ranges"))
-    return stored(found.select("key", F.col("ranges.start").alias("starts"), F.col("ranges.size").alias("sizes")), "repeats")
+    ranges = stored(contents.join(unlike, "anchor", "left_semi").select("first", "size"), "ranges")
+    buckets = 1 + (ranges.agg(F.sum("size")).first()[0] or 0) // GROUP
+    of_doc = ranges.groupBy(F.shiftright("first", bits).alias("doc")).agg(F.collect_list(F.struct("first", "size")).alias("ranges"))
+    strings = texts.join(of_doc, "doc").select("doc", "text", "ranges.first", "ranges.size").mapInArrow(
+        _name_strings(length, bits, buckets), "bucket bigint, names array<bigint>, places array<bigint>, repeats array<bigint>")
+    single = stored(strings.groupBy("bucket").applyInPandas(_repeats_of_bucket, "place bigint"), "strings")
+
+    found = copies.union(single.withColumn("size", F.lit(1).cast("long"))).groupBy(F.shiftright("place", bits).alias("doc")).agg(
+        F.array_sort(F.collect_set(F.struct((F.col("place") % (1 << bits)).alias("start"), "size"))).alias("ranges"))
+    found = found.join(numbers, "doc").select("key", F.col("ranges.start").alias("starts"), F.col("ranges.size").alias("sizes"))
+    return stored(found, "repeats")
 
 
 def _kept(text: bytes, starts: list[int], sizes: list[int], length: int) -> tuple[bytes, int]:
