@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horizoncast.llm.rows import documents, stored
+from horizoncast.llm.rows import documents, scratch, stored
 
 LENGTH = 100
 PIECE = 32
@@ -158,14 +158,14 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     numbers = _numbered(docs)
     bits = (docs.agg(F.max(F.octet_length("text"))).first()[0] or 0).bit_length()
     texts = docs.where(F.octet_length("text") >= length).join(numbers, "key").select("doc", "text")
-    runs = stored(texts.mapInArrow(_find_runs(length, bits), "place bigint, size bigint, anchor bigint, content bigint, loops boolean"), "runs")
-    contents = stored(runs.groupBy("anchor", "content").agg(
-        F.min("place").alias("first"), F.min("size").alias("size"), F.count("*").alias("n"), F.max("loops").alias("loops")), "contents")
-    again = contents.where("n > 1").select("anchor", "content", "first")
-    copies = stored(runs.drop("loops").join(again, ["anchor", "content"]).where("place > first").select("place", "size"), "copies")
-
-    unlike = contents.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops")
-    ranges = stored(contents.join(unlike, "anchor", "left_semi").select("first", "size"), "ranges")
+    with scratch(docs.sparkSession) as keep:
+        runs = keep(texts.mapInArrow(_find_runs(length, bits), "place bigint, size bigint, anchor bigint, content bigint, loops boolean"), "runs")
+        contents = keep(runs.groupBy("anchor", "content").agg(
+            F.min("place").alias("first"), F.min("size").alias("size"), F.count("*").alias("n"), F.max("loops").alias("loops")), "contents")
+        again = contents.where("n > 1").select("anchor", "content", "first")
+        copies = stored(runs.drop("loops").join(again, ["anchor", "content"]).where("place > first").select("place", "size"), "copies")
+        unlike = contents.groupBy("anchor").agg(F.count("*").alias("n"), F.max("loops").alias("loops")).where("n > 1 or loops")
+        ranges = stored(contents.join(unlike, "anchor", "left_semi").select("first", "size"), "ranges")
     buckets = 1 + (ranges.agg(F.sum("size")).first()[0] or 0) // GROUP
     of_doc = ranges.groupBy(F.shiftright("first", bits).alias("doc")).agg(F.collect_list(F.struct("first", "size")).alias("ranges"))
     strings = texts.join(of_doc, "doc").select("doc", "text", "ranges.first", "ranges.size").mapInArrow(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -53,14 +54,9 @@ def with_text_columns(docs: DataFrame, compute: Callable[[list[bytes | None]], S
     return packed.mapInArrow(run, out).select("row.*", *names[1:])
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written once to a new folder of the cluster's shared storage, and read back.
-
-    This cuts the lineage: later jobs read the files, also after executors are lost.  The
-    shuffle files behind them are no longer needed and go at once.
-    """
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to a new folder and read back; its shuffle files are no longer needed and go at once."""
     spark = df.sparkSession
-    path = run_dir(spark, f"{shared_dir(spark)}/llm", label)
     before = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
@@ -70,6 +66,32 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once to a new folder of the cluster's shared storage, and read back.
+
+    This cuts the lineage: later jobs read the files, also after executors are lost.
+    """
+    return _written(df, run_dir(df.sparkSession, f"{shared_dir(df.sparkSession)}/llm", label))
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like ``stored`` whose tables are deleted when the block ends.
+
+    What the block leaves behind must be stored by then.
+    """
+    folder = run_dir(spark, f"{shared_dir(spark)}/llm", "scratch")
+
+    def keep(df: DataFrame, label: str) -> DataFrame:
+        return _written(df, f"{folder}/{label}")
+
+    try:
+        yield keep
+    finally:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def documents(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     """Columns of the ``documents`` table of a source folder."""
     return spark.read.parquet(f"{source.rstrip('/')}/documents.parquet").select(*columns)
