@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from horizoncast.session import run_dir, shared_dir
+from horizoncast.session import remove_own_dir, run_dir, shared_dir
 
 
 CHUNK_BYTES = 4 << 20
@@ -88,8 +88,7 @@ def scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFram
     try:
         yield keep
     finally:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        remove_own_dir(spark, folder)
 
 
 def documents(spark: SparkSession, source: str, *columns: str) -> DataFrame:
