@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from itertools import accumulate
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -115,7 +116,8 @@ def _firsts(names: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _name_strings(length: int, bits: int, buckets: int):
     """From rows (doc, text, places, sizes) to the strings at these places, dealt into buckets by their hash.
 
-    Of equal strings only the first goes to its bucket; the others are known as repeats.
+    Of equal strings only the first goes to its bucket.  The others are known as repeats and
+    go to any one bucket, so that no bucket gets more of them as the texts grow in number.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _groups(_rows(batches), lambda row: sum(row[3])):
@@ -128,10 +130,11 @@ def _name_strings(length: int, bits: int, buckets: int):
             bucket = (names % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             found, cuts = np.unique(bucket[order], return_index=True)
-            parts = [[*map(list, np.split(c[order], cuts[1:]))] for c in (names.view(np.int64), places)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found), *(pa.array(p, pa.list_(pa.int64())) for p in (*parts, [repeats, *[[]] * (len(found) - 1)]))],
-                names=["bucket", "names", "places", "repeats"])
+            parts = [np.split(c[order], cuts[1:]) for c in (names.view(np.int64), places)]
+            anywhere = crc32(repeats[:1].tobytes()) % buckets
+            columns = [*parts[0], []], [*parts[1], []], [*[[]] * len(found), repeats]
+            yield pa.RecordBatch.from_arrays([pa.array([*found, anywhere]), *(pa.array(c, pa.list_(pa.int64())) for c in columns)],
+                                             names=["bucket", "names", "places", "repeats"])
     return run
 
 

@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import Row
@@ -146,6 +147,21 @@ def test_abstaining_labelers_do_not_outvote_the_others():
     assert [c > 0.5 for c in chance] == [True, True, True, True, False, True]
 
 
+def test_known_repeats_spread_over_all_buckets(monkeypatch):
+    """A passage that most texts share must not send all its repeats to one bucket."""
+    monkeypatch.setattr(repeats, "GROUP", 200)
+    docs = list(range(64))
+    rows = pa.RecordBatch.from_arrays(
+        [pa.array(docs), pa.array([b"a" * 300] * 64), pa.array([[d << 9] for d in docs]), pa.array([[201]] * 64)],
+        names=["doc", "text", "places", "sizes"])
+    load = Counter()
+    for batch in repeats._name_strings(100, 9, 16)(iter([rows])):
+        for row in batch.to_pylist():
+            load[row["bucket"]] += len(row["repeats"])
+    assert sum(load.values()) == 64 * 200
+    assert max(load.values()) <= 64 * 200 // 4
+
+
 def test_repeats_equal_brute_force(spark):
     passage = _text(3, 60)
     rows = [(1, "start " + passage), (2, passage[20:] + " end"), (3, "ab" * 150), (4, None), (5, "é" * 80), (6, "short"),
