@@ -51,6 +51,23 @@ def test_planted_signal_is_learned(trained):
         assert all(0.0 <= getattr(r, m) <= 1.0 for m in ("accuracy", "precision", "recall", "f1"))
 
 
+def test_more_trees_take_no_more_jobs(spark):
+    """Training time must not be spent on scheduling jobs for every tree."""
+    frame, jobs_of = _frame(spark), []
+    for rounds in (2, 12):
+        before = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        models.train_horizon_models(spark, frame, tempfile.mkdtemp(prefix="models-"), horizons=[1, 2], params={"max_iter": rounds})
+        jobs_of.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before)
+    assert 0 < jobs_of[1] <= jobs_of[0] + 2
+
+
+def test_rows_in_several_parts_are_learned_together(spark):
+    result = models.train_horizon_models(spark, _frame(spark), tempfile.mkdtemp(prefix="models-"), horizons=[1, 2],
+                                         params={"max_iter": 2, "max_depth": 2}, partitions=2)
+    assert [r.roc_auc > 0.95 for r in result.metrics.collect()] == [True, True]
+    assert {c for _, c, gain in result.importances if gain > 0.5} == {"kp8"}
+
+
 def test_top_gain_is_the_planted_input(spark, trained):
     _, _, result = trained
     top = models.top_importance(spark, result.importances).where(F.col("rank") == 1).collect()
