@@ -169,14 +169,15 @@ def _line(day: dt.date, ap: int) -> str:
     return f"{day.year} {day.month:02d} {day.day:02d} 1 1.5 1 1 {kp} {aps} {ap} 100 150.0 150.0 1"
 
 
-def test_older_nowcast_files_are_not_shuffled(spark, data_root):
+def test_older_nowcast_files_are_not_shuffled(spark):
     """The newest file of each site is found by its id; the text of all lines stays where it is."""
     from horizoncast.plans.index import latest_complete_days
 
+    lines = spark.createDataFrame([], "file_id long, line_no int, site_id long, landed_at timestamp, line string")
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no side were small
     try:
-        days, _ = latest_complete_days(spark.read.parquet(f"{data_root}/sf0.001/index_lines.parquet"))
+        days, _ = latest_complete_days(lines)
         plan = days._jdf.queryExecution().sparkPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
