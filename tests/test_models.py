@@ -55,9 +55,9 @@ def test_more_trees_take_no_more_jobs(spark):
     """Training time must not be spent on scheduling jobs for every tree."""
     frame, jobs_of = _frame(spark), []
     for rounds in (2, 12):
-        before = len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        before = max(spark.sparkContext.statusTracker().getJobIdsForGroup(None), default=0)
         models.train_horizon_models(spark, frame, tempfile.mkdtemp(prefix="models-"), horizons=[1, 2], params={"max_iter": rounds})
-        jobs_of.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before)
+        jobs_of.append(max(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - before)
     assert 0 < jobs_of[1] <= jobs_of[0] + 2
 
 
