@@ -70,6 +70,19 @@ def test_a_replayed_run_equals_the_run_itself(spark, data_root, tmp_path):
     assert expected
 
 
+def test_nowcast_lines_are_parsed_once_for_all_runs(spark, data_root, tmp_path):
+    read = lambda name: spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+
+    def keep(df):
+        df.write.parquet(f"{tmp_path}/versions")
+        return spark.read.parquet(f"{tmp_path}/versions")
+
+    tables = read("index_records"), read("index_lines"), read("weather_payloads")
+    kept = replay.served_rows(*tables, keep=keep)
+    assert "_parts" not in kept._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in kept.collect()} == {tuple(r) for r in replay.served_rows(*tables).collect()}
+
+
 def test_parity_counts_missing_and_different_values(spark):
     schema = "site_id long, date date, " + ", ".join(f"{c} float" for c in presets.MODEL_INPUTS)
     same = [1.0] * (len(presets.MODEL_INPUTS) - 1)
