@@ -6,11 +6,13 @@ import datetime as dt
 import json
 import random
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from horizoncast import jobs, presets
+from horizoncast.operators import boosting
 from horizoncast.operators.quality import ValidationError, between, validate_suite
 from horizoncast.plans import models
 from horizoncast.session import warehouse
@@ -68,6 +70,27 @@ def test_rows_in_several_parts_are_learned_together(spark):
     assert {c for _, c, gain in result.importances if gain > 0.5} == {"kp8"}
 
 
+def test_a_tree_of_dealt_rows_takes_far_less_than_a_second_per_level(spark):
+    """Made-up rows in two parts: 100 more levels must not wait for each other a second each."""
+    took = []
+    for rounds in (1, 26):
+        start = time.monotonic()
+        models.train_horizon_models(spark, _frame(spark), tempfile.mkdtemp(prefix="models-"), horizons=[1], params={"max_iter": rounds}, partitions=2)
+        took.append(time.monotonic() - start)
+    assert took[1] - took[0] < 60
+
+
+def test_dealt_rows_keep_their_log_odds_over_many_trees(spark, monkeypatch):
+    """Starting again from the first blocks gives the same trees as going on from the last."""
+    found = []
+    for trees in (2, 100):
+        monkeypatch.setattr(boosting, "FRESH_START", trees)
+        result = models.train_horizon_models(spark, _frame(spark), tempfile.mkdtemp(prefix="models-"), horizons=[1],
+                                             params={"max_iter": 5}, partitions=2)
+        found.append(result.importances)
+    assert found[0] == found[1]
+
+
 def test_top_gain_is_the_planted_input(spark, trained):
     _, _, result = trained
     top = models.top_importance(spark, result.importances).where(F.col("rank") == 1).collect()
