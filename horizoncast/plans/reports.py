@@ -45,15 +45,16 @@ def index_revisions(lines: DataFrame, records: DataFrame) -> DataFrame:
         "site_id", date_from_parts("yyyy", "mm", "dd").alias("date"), "landed_at", "file_id", F.col("ap").cast("double").alias("ap"))
     final = latest_per_key(final.where("date is not null"), ["site_id", "date"], ["landed_at", "file_id", "ap"]).select(
         "site_id", "date", F.col("landed_at").alias("final_at"), F.col("ap").alias("final_ap"))
-    versions = (filter_complete(nowcast_days_of(lines)).join(final, ["site_id", "date"], "left")
+    # The narrow side is hashed: a sort for the join would hold the wide rows a second time beside the window's.
+    versions = (filter_complete(nowcast_days_of(lines)).join(final.hint("shuffle_hash"), ["site_id", "date"], "left")
                 .where("final_at is null or landed_at < final_at"))
     order = Window.partitionBy("site_id", "date").orderBy("landed_at", "file_id", "line_no")
     before = F.lag(F.struct(*presets.INDEX_MEASURES)).over(order)
-    compared = versions.withColumn("before", before)
+    compared = versions.withColumn("before", before).where(
+        F.col("before").isNull() | (F.struct(*presets.INDEX_MEASURES) != F.col("before")))
     changed = reduce(add, [(F.col(c) != F.col(f"before.{c}")).cast("int") for c in presets.INDEX_MEASURES])
     kp = F.greatest(*[F.abs(F.col(c) - F.col(f"before.{c}")) for c in presets.KP_SLOTS])
-    revised = (compared.withColumns({"n_changed": changed, "ap_change": F.col("ap") - F.col("before.ap"), "kp_change": kp})
-               .where("n_changed is null or n_changed > 0"))
+    revised = compared.withColumns({"n_changed": changed, "ap_change": F.col("ap") - F.col("before.ap"), "kp_change": kp})
     return revised.select(
         "site_id", "date", (F.row_number().over(order) - 1).alias("revision_no"), "landed_at", "ap", "n_changed", "ap_change",
         "kp_change", "final_ap", (F.col("final_ap") - F.col("ap")).alias("final_gap"))

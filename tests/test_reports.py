@@ -105,3 +105,10 @@ def test_skill_judges_only_days_after_training(spark):
     assert found[1] == (10, 5, 2, 1.0, 0.8, 2 / 3, 1.0, 0.8)
     assert found[2] == (1, 1, 1, None, 1.0, 1.0, 1.0, 1.0)
     assert found[5] == (0, 0, 0, None, 0.0, 0.0, 0.0, 0.0)
+
+
+def test_revisions_sort_the_nowcast_rows_once(spark, data_root):
+    """A second sort, for the join with the archive, would hold all rows of a task twice."""
+    read = lambda name: spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+    found = reports.index_revisions(read("index_lines"), read("index_records"))
+    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
