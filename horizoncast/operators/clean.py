@@ -98,16 +98,23 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                    columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key: the row with the greatest ``order`` tuple.
 
-    Planned as a grouped ``max`` over a struct that leads with the ordering fields,
-    so each task pre-aggregates its rows before the shuffle: a key holding a third
-    of all rows costs one partial row per task, not a sort of all its rows.
+    Planned as a grouped ``max`` over a struct that leads with the ordering fields.
+    Spark sorts the rows of a task for it, so rows are first dealt into partitions of
+    bounded size by key and order: memory does not depend on how large the files read
+    are, and a key holding a third of all rows still costs one partial row per task.
+    Rows of keys and order alone are first reduced by a hashed ``max`` of the last field.
     """
     if columns is None:
         columns = [c for c in df.columns if c not in keys]
     payload = [c for c in columns if c not in order]
+    if payload:
+        dealt = dict.fromkeys([*keys, *order])
+        rows = df.select(*dict.fromkeys([*dealt, *payload])).hint("rebalance", *[F.col(c) for c in dealt])
+    else:
+        rows = df.groupBy(*keys, *order[:-1]).agg(F.max(order[-1]).alias(order[-1]))
     packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
                       *[F.col(c) for c in payload])
-    best = df.groupBy(*keys).agg(F.max(packed).alias("_best"))
+    best = rows.groupBy(*keys).agg(F.max(packed).alias("_best"))
     return best.select(*keys,
                        *[F.col(f"_best._o{i}").alias(c) for i, c in enumerate(order) if c in columns],
                        *[F.col(f"_best.{c}").alias(c) for c in payload])

@@ -239,3 +239,18 @@ def test_rules_find_columns_in_any_case(spark):
 def test_rejected_lines_keep_their_text(spark):
     lines = spark.createDataFrame([(1, 1, 1, None, "2025 01 cut short")], "file_id long, line_no int, site_id long, landed_at timestamp, line string")
     assert read_index_text(lines)[1].first().line == "2025 01 cut short"
+
+
+def _below_first_exchange(df) -> str:
+    """The steps of the plan that run on the rows as they are read."""
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    return plan[plan.rindex("Exchange"):]
+
+
+@pytest.mark.parametrize("columns", [None, ["at", "id"]])
+def test_latest_row_is_found_without_sorting_what_is_read(spark, tmp_path, columns):
+    rows = [(1, 5, 1, 1.0), (1, 5, 2, 2.0), (1, 4, 9, 3.0), (2, None, 1, 4.0), (2, None, None, 5.0), (None, 1, 1, 6.0)]
+    spark.createDataFrame(rows, "k long, at long, id long, v double").write.parquet(str(tmp_path / "t"))
+    found = clean.latest_per_key(spark.read.parquet(str(tmp_path / "t")), ["k"], ["at", "id"], columns)
+    assert "Sort" not in _below_first_exchange(found)
+    assert {tuple(r)[:3] for r in found.collect()} == {(1, 5, 2), (2, None, 1), (None, 1, 1)}
