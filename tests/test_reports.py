@@ -109,6 +109,12 @@ def test_skill_judges_only_days_after_training(spark):
 
 def test_revisions_sort_the_nowcast_rows_once(spark, data_root):
     """A second sort, for the join with the archive, would hold all rows of a task twice."""
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large to broadcast
     read = lambda name: spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
-    found = reports.index_revisions(read("index_lines"), read("index_records"))
-    assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    try:
+        plan = reports.index_revisions(read("index_lines"), read("index_records"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "SortMergeJoin" not in plan
