@@ -20,13 +20,18 @@ CHUNK_BYTES = 4 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about ``CHUNK_BYTES`` of text, a longer text alone."""
+def _chunks(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """The batch in slices of about ``size`` bytes of text, a longer text alone."""
     sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
-    part = np.cumsum(sizes) // CHUNK_BYTES
+    part = np.cumsum(sizes) // size
     starts = np.flatnonzero(np.diff(part, prepend=-1))
-    for start, size in zip(starts.tolist(), np.diff(starts, append=len(sizes)).tolist()):
-        yield batch.slice(start, size)
+    for start, rows in zip(starts.tolist(), np.diff(starts, append=len(sizes)).tolist()):
+        yield batch.slice(start, rows)
+
+
+def text_chunks(batches: Iterator[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Rows whose second column is a text, in slices of about ``size`` bytes of text."""
+    return (chunk for batch in batches if batch.num_rows for chunk in _chunks(batch, size))
 
 
 def with_text_columns(docs: DataFrame, compute: Callable[[list[bytes | None]], Sequence],
@@ -45,7 +50,7 @@ def with_text_columns(docs: DataFrame, compute: Callable[[list[bytes | None]], S
     names = ["row", *(f.name for f in schema)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (chunk for batch in batches if batch.num_rows for chunk in _chunks(batch)):
+        for part in text_chunks(batches):
             columns = compute(part.column(1).to_pylist())
             arrays = [pa.array(c, t) for c, t in zip(columns, types, strict=True)]
             yield pa.RecordBatch.from_arrays([part.column(0), *arrays], names=names)

@@ -193,6 +193,35 @@ def test_katz_contexts_sum_to_one(spark):
         assert r.score > r.base_score / 2 and r.n_tokens == r.n_known == len(WORDS[r.doc_id % 5:] + WORDS) + 1
 
 
+def test_katz_scores_equal_brute_force_and_exchange_less_than_a_row_per_token(spark, monkeypatch):
+    monkeypatch.setattr(katz, "BLOCK_BYTES", 2_000)  # several blocks
+    texts = {i: " ".join(random.Random(i).choices(WORDS + [f"w{i % 9}"], k=5 + i % 60)) for i in range(150)} | {150: None, 151: "New words"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    lines = {i: ["<s>", *(t or "").lower().split(), "</s>"] for i, t in texts.items()}
+    words, pairs = Counter(), Counter()
+    for i in range(0, 152, 2):
+        words.update(lines[i][1:])
+        pairs.update(zip(lines[i], lines[i][1:]))
+    total, before = sum(words.values()), Counter()
+    for (a, _), n in pairs.items():
+        before[a] += n
+    share = [katz._discounts([0, *(sum(n == k for n in c.values()) for k in range(1, 7))]) for c in (words, pairs)]
+    one = {w: share[0][min(n, 6)] * n / total for w, n in words.items()}
+    two = {k: share[1][min(n, 6)] * n / before[k[0]] for k, n in pairs.items()}
+    rest = {a: (1 - sum(p for k, p in two.items() if k[0] == a)) / max(1e-12, 1 - sum(one[k[1]] for k in two if k[0] == a)) for a in before}
+    unknown = 1 - sum(one.values())
+    found = {r.doc_id: r for r in katz.score_texts(docs, F.col("doc_id") % 2 == 0).collect()}
+    assert found.keys() == texts.keys()
+    for i, line in lines.items():
+        score = sum(np.log10(two.get((a, w)) or rest.get(a, 1) * one.get(w, unknown)) for a, w in zip(line, line[1:]))
+        base = sum(np.log10((words[w] + 0.1) / (total + 0.1 * (len(words) + 1))) for w in line[1:])
+        assert (found[i].n_tokens, found[i].n_known, found[i].train_tokens) == (len(line) - 1, sum(w in words for w in line[1:]), total)
+        assert found[i].score == pytest.approx(score, rel=1e-9) and found[i].base_score == pytest.approx(base, rel=1e-9)
+    long = spark.createDataFrame([(i, _text(i, 5_000)) for i in range(20)], "doc_id long, text string")
+    blocks = katz.token_rows(long.coalesce(1), doc_id="doc_id")
+    assert katz._gram_lists(blocks, 2, 2).agg(F.sum(F.length("grams") / 8)).first()[0] < 20 * 5_000 / 10
+
+
 def test_quality_statistics_and_outliers(spark):
     rows = [(i, _text(i, 200 + i % 50), "en", "s") for i in range(120)] + [(999, " ".join(w + "###" for w in _text(1, 200).split()), "en", "s"), (1000, "few", "en", "s")]
     found = {r.doc_id: r for r in quality.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
